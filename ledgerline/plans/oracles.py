@@ -1,0 +1,25 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns.
+
+Each ``sql/<job>.sql`` file computes the same result as the job of that name
+over the stored tables registered as views. Tests run both and compare. A
+file may include the shared seat-map fragment as ``{{seat_map}}``.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_DIR = resources.files("ledgerline.plans") / "sql"
+
+
+def _fragment(name: str) -> str:
+    return (_DIR / f"_{name}.sql").read_text()
+
+
+def oracle(name: str) -> str:
+    text = (_DIR / f"{name}.sql").read_text()
+    return text.replace("{{seat_map}}", "(" + _fragment("seat_map") + ")")
+
+
+def oracle_names() -> list[str]:
+    return sorted(p.name[:-4] for p in _DIR.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
