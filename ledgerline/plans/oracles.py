@@ -18,7 +18,9 @@ def _fragment(name: str) -> str:
 
 def oracle(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
-    return text.replace("{{seat_map}}", "(" + _fragment("seat_map") + ")")
+    for frag in ("seat_map", "appointments"):
+        text = text.replace("{{" + frag + "}}", "(" + _fragment(frag) + ")")
+    return text
 
 
 def oracle_names() -> list[str]:
