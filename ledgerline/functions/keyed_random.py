@@ -20,4 +20,4 @@ def int_draw(seed: int, purpose: str, lo: int, hi: int, *key) -> Column:
     """An integer uniform in [lo, hi], both ends included."""
     span = hi - lo + 1
     h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[F.col(k) if isinstance(k, str) else k for k in key])
-    return (F.lit(lo) + F.pmod(h, F.lit(span))).cast("int")
+    return (F.lit(lo) + F.pmod(h, F.lit(span))).cast("long")

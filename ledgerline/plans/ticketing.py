@@ -17,7 +17,7 @@ from ledgerline.functions.keyed_random import int_draw, unit_draw
 from ledgerline.functions.time import utc_wall_clock
 from ledgerline.operators.expand import seat_counts, seat_map
 from ledgerline.operators.ranking import global_row_number, rank_within
-from ledgerline.plans.airline_common import FLIGHT_KEY, flights, seated_flights, tickets
+from ledgerline.plans.airline_common import FLIGHT_KEY, flights
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import read_table
 
@@ -46,36 +46,39 @@ def _code_text(index) -> F.Column:
     return F.concat(*reversed(chars))
 
 
-def generate_bookings(spark: SparkSession, base: str, seed: int = 7, target: str | None = None) -> DataFrame:
-    """One booking per distinct scheduled flight with a unique code, booked 1 to 60 days ahead.
+def bookings_for(flight_rows: DataFrame, seed: int = 7) -> DataFrame:
+    """One booking per distinct (flight_number, departure_time) of ``flight_rows``.
 
     Codes come from a one-to-one affine map of the flight's row number onto
     the code space, so they never collide while the flights fit in it.
     """
-    keys = flights(spark, base).select(*FLIGHT_KEY).distinct()
+    keys = flight_rows.select(*FLIGHT_KEY).distinct()
     numbered = global_row_number(keys, [F.col("flight_number").asc_nulls_first(), F.col("departure_time").asc_nulls_first()], "_n")
     a, b = _affine(seed)
     index = F.pmod(F.lit(a).cast("long") * (F.col("_n") - 1) + F.lit(b), F.lit(CODE_SPACE))
     checked = F.when(F.col("_n") > CODE_SPACE, F.raise_error(F.lit("more flights than booking codes"))).otherwise(index)
     days = int_draw(seed, "booking_lead_days", 1, 60, "flight_number", "departure_time")
-    out = numbered.select(
+    return numbered.select(
         _code_text(checked.cast("long")).alias("booking_reference"),
         *FLIGHT_KEY,
-        F.timestamp_add("DAY", -days, utc_wall_clock("departure_time")).alias("booking_date"),
+        F.timestamp_add("DAY", (-days).cast("int"), utc_wall_clock("departure_time")).alias("booking_date"),
     )
+
+
+def generate_bookings(spark: SparkSession, base: str, seed: int = 7, target: str | None = None) -> DataFrame:
+    """One booking per scheduled flight with a unique code, booked 1 to 60 days before departure."""
+    out = bookings_for(flights(spark, base), seed)
     if target is not None:
         sinks.append_table(out, target)
     return out
 
 
-def _existing_tickets(spark: SparkSession, base: str) -> DataFrame:
-    bk = read_table(spark, base, "reservations").select("booking_reference", *FLIGHT_KEY)
-    return tickets(spark, base).join(bk, "booking_reference").groupBy(*FLIGHT_KEY).agg(F.count("*").alias("_b"))
+def _distinct_people(people: DataFrame) -> DataFrame:
+    return people.select("passport_number", "passport_country").distinct()
 
 
-def _passenger_count(spark: SparkSession, base: str) -> DataFrame:
-    ps = read_table(spark, base, "passengers").select("passport_number", "passport_country").distinct()
-    return ps.agg(F.count("*").alias("_P"))
+def _people_count(people: DataFrame) -> DataFrame:
+    return _distinct_people(people).agg(F.count("*").alias("_P"))
 
 
 def _quota(seed: int) -> F.Column:
@@ -83,56 +86,61 @@ def _quota(seed: int) -> F.Column:
     return F.bround(F.least(F.col("total_seats") * u - F.col("_b"), F.col("_P").cast("double")), 0).cast("int")
 
 
-def _open_flights(spark: SparkSession, base: str) -> DataFrame:
-    fl = seated_flights(spark, base)
-    booked = _existing_tickets(spark, base)
-    return fl.join(booked, FLIGHT_KEY, "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(0))).where(
-        F.col("_b") < F.col("total_seats")
-    )
+def _seated(flight_rows: DataFrame, seats: DataFrame) -> DataFrame:
+    keys = flight_rows.select(*FLIGHT_KEY, "aircraft_registration").distinct()
+    cap = seat_counts(seats).select("aircraft_registration", "total_seats")
+    return keys.join(cap, "aircraft_registration")
+
+
+def _held(booking_rows: DataFrame, ticket_rows: DataFrame, seated_only: bool) -> DataFrame:
+    tk = ticket_rows.where(F.col("seat_number").isNotNull()) if seated_only else ticket_rows
+    bk = booking_rows.select("booking_reference", *FLIGHT_KEY).distinct()
+    return tk.join(bk, "booking_reference").groupBy(*FLIGHT_KEY).agg(F.count("*").alias("_b"))
 
 
 def seats_to_fill(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
     """For each open flight, how many seats to sell next: a random 70-100% fill target less seats booked."""
-    lf = seated_flights(spark, base)
-    booked = (
-        read_table(spark, base, "reservation_passengers").where(F.col("seat_number").isNotNull())
-        .join(read_table(spark, base, "reservations").select("booking_reference", *FLIGHT_KEY), "booking_reference")
-        .groupBy(*FLIGHT_KEY).agg(F.count("*").alias("_b"))
-    )
-    j = lf.join(booked, FLIGHT_KEY, "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(0)))
-    j = j.where(F.col("_b") < F.col("total_seats")).crossJoin(F.broadcast(_passenger_count(spark, base)))
+    seats = seat_map(read_table(spark, base, "aircrafts"))
+    lf = _seated(flights(spark, base), seats)
+    held = _held(read_table(spark, base, "reservations"), read_table(spark, base, "reservation_passengers"), True)
+    j = lf.join(held, FLIGHT_KEY, "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(0)))
+    j = j.where(F.col("_b") < F.col("total_seats")).crossJoin(F.broadcast(_people_count(read_table(spark, base, "passengers"))))
     return j.select(
         *FLIGHT_KEY, F.col("total_seats").cast("long").alias("total_seats"),
         F.col("_b").cast("long").alias("booked_seats"), _quota(seed).alias("seats_to_add"),
     )
 
 
-def numbered_bookings(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct bookings numbered 1.. by booking_reference: booking_reference, flight key, n."""
-    bk = read_table(spark, base, "reservations").select("booking_reference", *FLIGHT_KEY).distinct()
+def _numbered_bookings(booking_rows: DataFrame) -> DataFrame:
+    bk = booking_rows.select("booking_reference", *FLIGHT_KEY).distinct()
     return global_row_number(bk, ["booking_reference", "flight_number", "departure_time"], "n")
 
 
-def numbered_passengers(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct passengers numbered 1..P by passport_number, then passport_country."""
-    ps = read_table(spark, base, "passengers").select("passport_number", "passport_country").distinct()
-    return global_row_number(ps, ["passport_number", "passport_country"], "m")
+def _numbered_people(people: DataFrame) -> DataFrame:
+    return global_row_number(_distinct_people(people), ["passport_number", "passport_country"], "m")
 
 
-def seat_positions_frame(spark: SparkSession, base: str) -> DataFrame:
-    seats = seat_map(read_table(spark, base, "aircrafts"))
+def _seat_positions(seats: DataFrame) -> DataFrame:
     return rank_within(seats, ["aircraft_registration", "service_class"], ["seat_number"], "seat_position")
 
 
-def assign_seats_round_robin(spark: SparkSession, base: str, seed: int = 7, target: str | None = None) -> DataFrame:
-    """First ticketing pass: cycled passengers and seats for bookings on open flights, within a fill quota."""
-    bk = numbered_bookings(spark, base)
-    people = numbered_passengers(spark, base)
-    total = _passenger_count(spark, base)
-    open_fl = _open_flights(spark, base).crossJoin(F.broadcast(total)).withColumn("_q", _quota(seed))
-    sizes = seat_counts(seat_map(read_table(spark, base, "aircrafts"))).select(
-        "aircraft_registration", "first_seats", "business_seats"
+def round_robin(booking_rows: DataFrame, people: DataFrame, flight_rows: DataFrame, seats: DataFrame,
+                ticket_rows: DataFrame, seed: int = 7) -> DataFrame:
+    """First pass over DataFrames: booking n on an open flight gets a ticket while n - 1 < its quota.
+
+    Its passenger is number ``n mod P + 1`` and its seat the one at position
+    ``n mod class size + 1`` of the aircraft's Business class (First when it
+    has no Business seats).
+    """
+    bk = _numbered_bookings(booking_rows)
+    numbered = _numbered_people(people)
+    total = _people_count(people)
+    open_fl = (
+        _seated(flight_rows, seats).join(_held(booking_rows, ticket_rows, False), FLIGHT_KEY, "left")
+        .withColumn("_b", F.coalesce(F.col("_b"), F.lit(0))).where(F.col("_b") < F.col("total_seats"))
+        .crossJoin(F.broadcast(total)).withColumn("_q", _quota(seed))
     )
+    sizes = seat_counts(seats).select("aircraft_registration", "first_seats", "business_seats")
     cand = (
         bk.join(open_fl, FLIGHT_KEY)
         .where((F.col("n") - 1) < F.col("_q"))
@@ -142,33 +150,45 @@ def assign_seats_round_robin(spark: SparkSession, base: str, seed: int = 7, targ
         .withColumn("seat_position", F.pmod(F.col("n"), F.col("_size")) + 1)
         .withColumn("m", F.pmod(F.col("n"), F.col("_P")) + 1)
     )
-    seat_pos = seat_positions_frame(spark, base)
-    j = cand.join(people, "m").join(seat_pos, ["aircraft_registration", "service_class", "seat_position"])
+    j = cand.join(numbered, "m").join(_seat_positions(seats), ["aircraft_registration", "service_class", "seat_position"])
     # A booking whose flight key has two aircraft keeps the first by registration.
     best = j.groupBy("booking_reference").agg(
         F.min(F.struct("aircraft_registration", "passport_number", "passport_country", "seat_number", "service_class")).alias("_t")
     )
-    out = best.select("booking_reference", "_t.passport_number", "_t.passport_country", "_t.seat_number", "_t.service_class")
-    if target is not None:
-        sinks.append_table(out, target)
-    return out
+    return best.select("booking_reference", "_t.passport_number", "_t.passport_country", "_t.seat_number", "_t.service_class")
 
 
-def assign_seats_by_tier(spark: SparkSession, base: str, share: float = 0.2, target: str | None = None) -> DataFrame:
-    """Second ticketing pass: booking n gets passenger n; the first 20% of passengers fly First."""
-    bk = numbered_bookings(spark, base)
-    people = numbered_passengers(spark, base)
-    total = _passenger_count(spark, base)
-    aircraft = flights(spark, base).groupBy(*FLIGHT_KEY).agg(F.min("aircraft_registration").alias("aircraft_registration"))
-    pairs = bk.join(people, bk.n == people.m).drop("m").crossJoin(F.broadcast(total))
+def by_tier(booking_rows: DataFrame, people: DataFrame, flight_rows: DataFrame, seats: DataFrame,
+            share: float = 0.2) -> DataFrame:
+    """Second pass over DataFrames: booking n gets passenger n; the first ``share`` of passengers fly First."""
+    bk = _numbered_bookings(booking_rows)
+    numbered = _numbered_people(people)
+    total = _people_count(people)
+    aircraft = flight_rows.groupBy(*FLIGHT_KEY).agg(F.min("aircraft_registration").alias("aircraft_registration"))
+    pairs = bk.join(numbered, bk.n == numbered.m).drop("m").crossJoin(F.broadcast(total))
     first = F.col("n") <= F.lit(share) * F.col("_P")
     j = (
         pairs.join(aircraft, FLIGHT_KEY, "left")
         .withColumn("service_class", F.when(first, F.lit("First")).otherwise(F.lit("Business")))
         .withColumn("seat_position", F.when(first, F.pmod(F.col("n"), F.lit(10)) + 1).otherwise(F.pmod(F.col("n"), F.lit(40)) + 1))
     )
-    seat_pos = seat_positions_frame(spark, base)
-    out = j.join(seat_pos, ["aircraft_registration", "service_class", "seat_position"], "left").select(*TICKET_COLUMNS)
+    return j.join(_seat_positions(seats), ["aircraft_registration", "service_class", "seat_position"], "left").select(*TICKET_COLUMNS)
+
+
+def assign_seats_round_robin(spark: SparkSession, base: str, seed: int = 7, target: str | None = None) -> DataFrame:
+    """First ticketing pass: cycled passengers and seats for bookings on open flights, within a fill quota."""
+    out = round_robin(read_table(spark, base, "reservations"), read_table(spark, base, "passengers"),
+                      flights(spark, base), seat_map(read_table(spark, base, "aircrafts")),
+                      read_table(spark, base, "reservation_passengers"), seed)
+    if target is not None:
+        sinks.append_table(out, target)
+    return out
+
+
+def assign_seats_by_tier(spark: SparkSession, base: str, share: float = 0.2, target: str | None = None) -> DataFrame:
+    """Second ticketing pass: booking n gets passenger n; the first 20% of passengers fly First."""
+    out = by_tier(read_table(spark, base, "reservations"), read_table(spark, base, "passengers"),
+                  flights(spark, base), seat_map(read_table(spark, base, "aircrafts")), share)
     if target is not None:
         sinks.append_table(out, target)
     return out
