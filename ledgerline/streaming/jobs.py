@@ -34,7 +34,8 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_booking_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def stream_booking_ingest(spark: SparkSession, base: str, target: str | None = None,
+                          source: str | None = None) -> DataFrame:
     """Land reservations, in any order and with repeats, in a stored bookings table exactly once."""
     root = (target or scratch_path(spark, "booking-ingest")).rstrip("/")
     table = f"{root}/bookings"
@@ -44,7 +45,7 @@ def stream_booking_ingest(spark: SparkSession, base: str, target: str | None = N
     def land(batch: DataFrame, batch_id: int) -> None:
         append_new(batch, table, ["booking_reference"])
 
-    q = (file_stream(spark, base, "reservations").writeStream.foreachBatch(land)
+    q = (file_stream(spark, base, "reservations", source=source).writeStream.foreachBatch(land)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
     return spark.read.schema(schema).parquet(table)
@@ -65,7 +66,8 @@ def _as_events(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
     return b.unionByName(t)
 
 
-def stream_flight_bookings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def stream_flight_bookings(spark: SparkSession, base: str, target: str | None = None,
+                           bookings_source: str | None = None, tickets_source: str | None = None) -> DataFrame:
     """Running ticket count per flight as tickets and bookings stream in, in any order."""
     root = (target or scratch_path(spark, "flight-bookings")).rstrip("/")
     bk_path, tk_path = f"{root}/bookings", f"{root}/tickets"
@@ -92,7 +94,8 @@ def stream_flight_bookings(spark: SparkSession, base: str, target: str | None =
         merged = counts.read().join(touched, FLIGHT_KEY, "left_anti").unionByName(fresh)
         counts.write(merged, batch_id)
 
-    events = _as_events(file_stream(spark, base, "reservations"), file_stream(spark, base, "reservation_passengers"))
+    events = _as_events(file_stream(spark, base, "reservations", source=bookings_source),
+                        file_stream(spark, base, "reservation_passengers", source=tickets_source))
     q = (events.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
@@ -106,7 +109,8 @@ _FLAG_SCHEMA = T.StructType([
 ])
 
 
-def stream_appointment_conflicts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def stream_appointment_conflicts(spark: SparkSession, base: str, target: str | None = None,
+                                 source: str | None = None) -> DataFrame:
     """Double-booked dentist appointments, kept current as appointments stream in."""
     root = (target or scratch_path(spark, "appointment-conflicts")).rstrip("/")
     table = f"{root}/appointments"
@@ -128,7 +132,7 @@ def stream_appointment_conflicts(spark: SparkSession, base: str, target: str | N
         fresh = counted.where(F.col("overlaps") > 0).select(*_FLAG_SCHEMA.fieldNames())
         flags.write(flags.read().join(touched, "dentist_license", "left_anti").unionByName(fresh), batch_id)
 
-    q = (file_stream(spark, base, "appointments").writeStream.foreachBatch(land)
+    q = (file_stream(spark, base, "appointments", source=source).writeStream.foreachBatch(land)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
     return flags.read()

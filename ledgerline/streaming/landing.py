@@ -18,14 +18,17 @@ from pyspark.sql import types as T
 from ledgerline.sources.catalog import TABLES
 
 
-def file_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read the stored file(s) of table ``name`` in ``base`` as a stream with the declared schema."""
-    return (
-        spark.readStream.schema(TABLES[name].schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base)
-    )
+def file_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1,
+                source: str | None = None) -> DataFrame:
+    """Stream table ``name`` with its declared schema.
+
+    ``source`` is a landing folder whose Parquet files arrive over time; without
+    it, the stored ``<name>.parquet`` file in ``base`` is streamed.
+    """
+    reader = spark.readStream.schema(TABLES[name].schema).option("maxFilesPerTrigger", files_per_batch)
+    if source is not None:
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
