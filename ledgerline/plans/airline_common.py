@@ -15,11 +15,17 @@ def flights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bookings(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct bookings that name a flight: booking_reference, flight_number, departure_time."""
+    """Distinct bookings that name a flight: booking_reference, flight_number, departure_time.
+
+    Stored rows with the same booking_reference are copies of one another, so
+    the flight columns are projected before duplicates are removed and the
+    scan never reads booking_date.
+    """
     return (
-        read_table(spark, base, "reservations")
+        read_table(spark, base, "reservations", distinct=False)
         .where(F.col("flight_number").isNotNull() & F.col("departure_time").isNotNull())
         .select("booking_reference", *FLIGHT_KEY)
+        .distinct()
     )
 
 

@@ -26,16 +26,19 @@ TOTAL_MONEY = "decimal(30,2)"
 def _economics(spark: SparkSession, base: str) -> DataFrame:
     """Per distinct flight row: revenue columns, exact cost numerator ``_cost_num`` and airports."""
     fs = flights(spark, base)
-    sold = tickets(spark, base).where(F.col("service_class").isin("First", "Business")).select(
-        "booking_reference", "service_class"
+    # Tickets are counted per booking first, so the join carries one row per booking.
+    per_booking = (
+        tickets(spark, base).where(F.col("service_class").isin("First", "Business"))
+        .groupBy("booking_reference")
+        .agg(
+            F.count_if(F.col("service_class") == "First").alias("_bf"),
+            F.count_if(F.col("service_class") == "Business").alias("_bb"),
+        )
     )
     per_flight = (
-        sold.join(bookings(spark, base), "booking_reference")
+        per_booking.join(bookings(spark, base), "booking_reference")
         .groupBy(*FLIGHT_KEY)
-        .agg(
-            F.count_if(F.col("service_class") == "First").alias("_nf"),
-            F.count_if(F.col("service_class") == "Business").alias("_nb"),
-        )
+        .agg(F.sum("_bf").alias("_nf"), F.sum("_bb").alias("_nb"))
     )
     rates = read_table(spark, base, "aircrafts").select(
         F.col("registration_number").alias("aircraft_registration"), F.col("operating_cost_per_hour").alias("_rate")
@@ -347,3 +350,17 @@ def flight_lookup(spark: SparkSession, base: str, number: str = "ZQ00000") -> Da
         "flight_number", "aircraft_registration", "origin_airport", "destination_airport",
         "departure_time", "arrival_time", "first_class_fare", "business_class_fare",
     ).orderBy("departure_time", "arrival_time")
+
+
+def route_load_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Per directed route: flights with seats, seats offered and booked, and the overall load factor."""
+    lf = flight_load_factors(spark, base)
+    routes = flights(spark, base).select(*FLIGHT_KEY, "aircraft_registration", "origin_airport",
+                                         "destination_airport").distinct()
+    g = lf.join(routes, [*FLIGHT_KEY, "aircraft_registration"]).groupBy("origin_airport", "destination_airport").agg(
+        F.count("*").alias("flights"),
+        F.sum("total_seats").cast("long").alias("seats_offered"),
+        F.sum("booked_seats").cast("long").alias("seats_booked"),
+        F.count_if(~F.col("is_open")).alias("full_flights"),
+    )
+    return g.withColumn("load_factor", F.col("seats_booked") / F.col("seats_offered"))

@@ -73,6 +73,8 @@ JOBS = {
     "stream_booking_ingest": streams.stream_booking_ingest,
     "stream_flight_bookings": streams.stream_flight_bookings,
     "stream_appointment_conflicts": streams.stream_appointment_conflicts,
+    "checkin_rate_by_reminder": dental.checkin_rate_by_reminder,
+    "route_load_factors": airline_reports.route_load_factors,
 }
 
 
