@@ -90,3 +90,19 @@ def rows_with_orphans(child: DataFrame, cols: list[str], parent: DataFrame, pare
 def failing(df: DataFrame, rule) -> DataFrame:
     """Rows where a check rule is false; a rule that is NULL passes."""
     return df.where(~F.coalesce(rule, F.lit(True)))
+
+
+def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add columns the batch omits, filled with their defaults.
+
+    A column that is present keeps its values, NULLs included: an explicit
+    NULL is not an omitted value.
+    """
+    for col, value in defaults.items():
+        if col not in df.columns:
+            df = df.withColumn(col, value if not isinstance(value, (str, int, float, bool)) else F.lit(value))
+    return df
+
+
+# Declared defaults: appointment flags start false; a booking is dated when it is stored.
+APPOINTMENT_DEFAULTS = {"reminder_sent": False, "checked_in": False}

@@ -134,3 +134,12 @@ def test_local_time_follows_daylight_saving_in_any_session_zone(spark):
             local_wall_clock("ts", F.lit("America/New_York")).alias("local"))
         assert sorted(r["local"] for r in df.collect()) == want
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    from ledgerline.operators.integrity import APPOINTMENT_DEFAULTS, with_defaults
+
+    batch = spark.createDataFrame([(1, None), (2, True)], "appointment_id long, checked_in boolean")
+    got = sorted(tuple(r) for r in with_defaults(batch, APPOINTMENT_DEFAULTS).select(
+        "appointment_id", "reminder_sent", "checked_in").collect())
+    assert got == [(1, False, None), (2, False, True)]
