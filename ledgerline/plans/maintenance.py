@@ -37,10 +37,14 @@ def _key_of(name: str) -> list[str]:
 
 
 def _param_frame(spark: SparkSession, values, cols: list[str]) -> DataFrame:
-    """A parameter given as a DataFrame or as Python values, as a DataFrame with ``cols``."""
+    """A parameter given as a DataFrame or as Python values, as a DataFrame with ``cols``.
+
+    A composite key may also be given as its key text, parts joined by '|'.
+    """
     if isinstance(values, DataFrame):
         return values.toDF(*cols)
-    rows = [tuple(v) if isinstance(v, (tuple, list)) else (v,) for v in values]
+    rows = [tuple(v) if isinstance(v, (tuple, list)) else tuple(v.split("|")) if len(cols) > 1 else (v,)
+            for v in values]
     return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
 
 

@@ -142,3 +142,20 @@ def test_new_ids_start_above_the_highest(spark, tmp_path):
     base = write_tables(spark, str(tmp_path), rows)
     got = {r["patient_phone"]: r["appointment_id"] for r in dental.assign_appointment_ids(spark, base).collect()}
     assert got["P8"] == 5 and got["P9"] == 6 and got["P1"] == 1
+
+
+def test_cascade_closure_from_a_specialty_key_text(spark, dental_dir):
+    rows = {(r["table_name"], r["row_text"], r["depth"], r["effect"])
+            for r in maintenance.cascade_closure(spark, dental_dir, "dentist_specialties", ["LIC1|Clean"]).collect()}
+    assert rows == {("dentist_specialties", "LIC1|Clean", 0, "cascade"),
+                    ("appointment_treatments", "1|Clean|LIC1", 1, "cascade")}
+
+
+def test_loads_split_rows_into_clean_and_quarantined(spark, dental_dir, tmp_path):
+    target = str(tmp_path / "load")
+    summary = {r["table_name"]: r for r in loads.load_dental_tables(spark, dental_dir, target=target).collect()}
+    lines = summary["appointment_treatments"]
+    assert lines["clean_rows"] + lines["quarantined_rows"] == lines["distinct_rows"]
+    assert not lines["passes"]
+    assert not os.path.exists(os.path.join(target, "clean", "appointment_treatments"))
+    assert os.path.exists(os.path.join(target, "clean", "dentists"))
