@@ -65,47 +65,81 @@ def applicable_kinds(name: str) -> list[str]:
     return kinds
 
 
-def _tag(df: DataFrame, kind: str, rule: str) -> DataFrame:
-    return df.withColumn("kind", F.lit(kind)).withColumn("rule", F.lit(rule))
-
-
 def _any(exprs):
     return reduce(lambda a, b: a | b, exprs)
 
 
-def table_violations(spark: SparkSession, base: str, name: str, as_of: str = "2026-01-01",
-                     raw: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Distinct rows of ``name`` breaking each rule: the table's columns plus ``kind`` and ``rule``."""
+def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-01-01",
+                 raw: dict[str, DataFrame] | None = None) -> tuple[DataFrame, list[tuple[str, str, str]]]:
+    """Distinct rows of ``name`` with one boolean column per rule, and the (kind, rule, column) list.
+
+    Rules on a row's own values are expressions in one projection. Rules that
+    need other rows (repeated keys, references, overlaps) are each one left
+    join against a distinct, pre-aggregated set of offending keys, so a
+    table is de-duplicated once and every rule adds at most one join.
+    """
     raw = raw or {}
-    get_raw = lambda t: raw.get(t) if t in raw else read_table(spark, base, t, distinct=False)
+    get_raw = lambda t: raw[t] if t in raw else read_table(spark, base, t, distinct=False)
     spec = TABLES[name]
     stored = get_raw(name)
+    cols = stored.columns
     rows = stored.distinct()
-    parts = []
+    rules: list[tuple[str, str, str]] = []
+    exprs = []
+
+    def add(kind, rule, expr=None):
+        col = f"_f{len(rules)}"
+        rules.append((kind, rule, col))
+        if expr is not None:
+            exprs.append(F.coalesce(expr, F.lit(False)).alias(col))
+        return col
+
     for col, limit in spec.lengths.items():
-        parts.append(_tag(rows.where(F.length(col) > limit), "too_long", f"too_long:{col}"))
-    for (t, col), (p, s) in DECIMAL_LIMITS.items():
+        add("too_long", f"too_long:{col}", F.length(col) > limit)
+    for (t, col), (p, sc) in DECIMAL_LIMITS.items():
         if t == name:
-            parts.append(_tag(rows.where(decimal_overflow(col, p, s)), "too_long", f"precision:{col}"))
+            add("too_long", f"precision:{col}", decimal_overflow(col, p, sc))
     for col in spec.required:
-        parts.append(_tag(rows.where(F.col(col).isNull()), "missing", f"missing:{col}"))
+        add("missing", f"missing:{col}", F.col(col).isNull())
     key = list(spec.key)
     null_key = _any([F.col(c).isNull() for c in key])
-    parts.append(_tag(rows.where(null_key), "key", "key_null"))
-    repeated = stored.where(~null_key).groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n")
-    parts.append(_tag(rows.join(repeated, key, "left_semi"), "key", "key_repeated"))
-    for child, cols, parent, pcols, rule in REFERENCE_RULES:
-        if child == name:
-            bad = orphan_values(rows, list(cols), get_raw(parent), list(pcols))
-            parts.append(_tag(rows.join(bad, list(cols), "left_semi").select(*rows.columns), "orphan", rule))
+    add("key", "key_null", null_key)
     for rule, expr in check_rules(as_of).get(name, []):
-        parts.append(_tag(rows.where(~F.coalesce(expr, F.lit(True))), "check", rule))
+        add("check", rule, ~F.coalesce(expr, F.lit(True)))
+    flagged = rows.select("*", *exprs)
+
+    def join_flag(kind, rule, offenders: DataFrame, on: list[str]):
+        col = add(kind, rule)
+        marked = offenders.select(*on).distinct().withColumn(col, F.lit(True))
+        return col, marked
+
+    repeated = stored.where(~null_key).groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    col, marked = join_flag("key", "key_repeated", repeated, key)
+    flagged = flagged.join(marked, key, "left").withColumn(col, F.coalesce(F.col(col), F.lit(False)))
+    for child, ccols, parent, pcols, rule in REFERENCE_RULES:
+        if child == name:
+            bad = orphan_values(rows, list(ccols), get_raw(parent), list(pcols))
+            col, marked = join_flag("orphan", rule, bad, list(ccols))
+            flagged = flagged.join(marked, list(ccols), "left").withColumn(col, F.coalesce(F.col(col), F.lit(False)))
     if name == "appointments":
-        parts += appointment_overlap_rows(rows)
-    return union_all([p.select(*rows.columns, "kind", "rule") for p in parts])
+        for rule, over in appointment_overlap_rows(rows):
+            col, marked = join_flag("overlap", rule, over.select(F.struct(*cols).alias("_row")), ["_row"])
+            flagged = (flagged.withColumn("_row", F.struct(*cols)).join(marked, "_row", "left")
+                       .drop("_row").withColumn(col, F.coalesce(F.col(col), F.lit(False))))
+    return flagged.select(*cols, *[c for _, _, c in rules]), rules
+
+
+def table_violations(spark: SparkSession, base: str, name: str, as_of: str = "2026-01-01",
+                     raw: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Distinct rows of ``name`` breaking each rule: the table's columns plus ``kind`` and ``rule``."""
+    flagged, rules = flagged_rows(spark, base, name, as_of, raw)
+    cols = [c for c in flagged.columns if not c.startswith("_f")]
+    tags = F.array(*[F.when(F.col(c), F.struct(F.lit(k).alias("kind"), F.lit(r).alias("rule"))) for k, r, c in rules])
+    return (flagged.select(*cols, F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("_t"))
+            .select(*cols, "_t.kind", "_t.rule"))
 
 
-def appointment_overlap_rows(rows: DataFrame) -> list[DataFrame]:
+def appointment_overlap_rows(rows: DataFrame) -> list[tuple[str, DataFrame]]:
     """Appointment rows double-booking a dentist or a patient, in the table's own columns."""
     from ledgerline.functions.time import wall_micros
     from ledgerline.operators.overlaps import HIGH, LOW
@@ -116,7 +150,7 @@ def appointment_overlap_rows(rows: DataFrame) -> list[DataFrame]:
     out = []
     for key, rule in (("dentist_license", "dentist_overlap"), ("patient_phone", "patient_overlap")):
         counted = overlap_counts(b, key, rows.columns, MICROS_PER_DAY)
-        out.append(_tag(counted.where(F.col("overlaps") > 0).select(*rows.columns), "overlap", rule))
+        out.append((rule, counted.where(F.col("overlaps") > 0).select(*rows.columns)))
     return out
 
 
@@ -124,10 +158,11 @@ def audit_counts(spark: SparkSession, base: str, names=ALL_TABLES, as_of: str =
     """Distinct violating rows per table and kind, zero for kinds that apply but find nothing."""
     parts = []
     for name in names:
-        v = table_violations(spark, base, name, as_of)
-        cols = [c for c in v.columns if c not in ("kind", "rule")]
-        counts = v.select("kind", *cols).distinct().groupBy("kind").agg(F.count("*").alias("violations"))
-        kinds = spark.createDataFrame([(k,) for k in applicable_kinds(name)], "kind string")
-        parts.append(kinds.join(counts, "kind", "left").select(
-            F.lit(name).alias("table_name"), "kind", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")))
+        flagged, rules = flagged_rows(spark, base, name, as_of)
+        kinds = applicable_kinds(name)
+        per_kind = {k: _any([F.col(c) for kk, _, c in rules if kk == k]) for k in kinds}
+        counts = flagged.agg(*[F.count_if(e).alias(k) for k, e in per_kind.items()])
+        stacked = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("long").alias("violations"))
+                                      for k in kinds]))
+        parts.append(counts.select(stacked.alias("_s")).select(F.lit(name).alias("table_name"), "_s.kind", "_s.violations"))
     return union_all(parts)
