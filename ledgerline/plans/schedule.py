@@ -15,11 +15,16 @@ FLIGHT_KEY = ["flight_number", "departure_time"]
 
 
 def build_seat_configurations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """The seat map of every aircraft, one row per labelled seat; replaces the stored map at ``target``."""
+    """The seat map of every aircraft, one row per labelled seat.
+
+    With ``target``, the whole stored map ``target/seat_configurations`` is
+    cleared and reloaded.
+    """
     seats = seat_map(read_table(spark, base, "aircrafts"))
     if target is not None:
-        sinks.replace_table(seats, target)
-        return spark.read.parquet(target)
+        path = f"{target.rstrip('/')}/seat_configurations"
+        sinks.replace_table(seats, path)
+        return spark.read.parquet(path)
     return seats
 
 
@@ -32,12 +37,15 @@ def seat_positions(spark: SparkSession, base: str) -> DataFrame:
 def build_flight_schedule(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Dated outbound and return flights expanded from the route plan.
 
-    With ``target``, the flights are appended to the stored schedule there;
-    :func:`schedule_findings` reports repeated keys and inverted times.
+    With ``target``, the flights are appended to ``target/flightschedule`` and
+    the generated rows whose key repeats or that do not depart before they
+    arrive are written to ``target/schedule_findings``.
     """
     flights = expand_routes(read_table(spark, base, "routes"))
     if target is not None:
-        sinks.append_table(flights, target)
+        root = target.rstrip("/")
+        sinks.append_table(flights, f"{root}/flightschedule")
+        sinks.replace_table(schedule_findings(flights), f"{root}/schedule_findings")
     return flights
 
 
@@ -54,14 +62,21 @@ def schedule_findings(flights: DataFrame) -> DataFrame:
 
 
 def merge_planned_flights(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Upsert the planned flights into the stored schedule; the plan wins on equal keys."""
+    """Upsert the planned flights into the stored schedule; the plan wins on equal keys.
+
+    With ``target``, the merged schedule is written as a new table version
+    ``target/flightschedule`` and the replaced stored keys to
+    ``target/replaced_keys``.
+    """
     planned = expand_routes(read_table(spark, base, "routes"))
     stored = read_table(spark, base, "flightschedule")
     keys = planned.select(*FLIGHT_KEY).distinct()
     merged = stored.join(keys, FLIGHT_KEY, "left_anti").select(*SCHEDULE_COLUMNS).unionByName(planned)
     if target is not None:
-        sinks.replace_table(merged, target)
-        return spark.read.parquet(target)
+        root = target.rstrip("/")
+        sinks.replace_table(merged, f"{root}/flightschedule")
+        sinks.replace_table(stored.select(*FLIGHT_KEY).distinct().join(keys, FLIGHT_KEY, "left_semi"), f"{root}/replaced_keys")
+        return spark.read.parquet(f"{root}/flightschedule")
     return merged
 
 

@@ -66,10 +66,13 @@ def bookings_for(flight_rows: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def generate_bookings(spark: SparkSession, base: str, seed: int = 7, target: str | None = None) -> DataFrame:
-    """One booking per scheduled flight with a unique code, booked 1 to 60 days before departure."""
+    """One booking per scheduled flight with a unique code, booked 1 to 60 days before departure.
+
+    With ``target``, the bookings are appended to ``target/reservations``.
+    """
     out = bookings_for(flights(spark, base), seed)
     if target is not None:
-        sinks.append_table(out, target)
+        sinks.append_table(out, f"{target.rstrip('/')}/reservations")
     return out
 
 
@@ -176,21 +179,31 @@ def by_tier(booking_rows: DataFrame, people: DataFrame, flight_rows: DataFrame,
 
 
 def assign_seats_round_robin(spark: SparkSession, base: str, seed: int = 7, target: str | None = None) -> DataFrame:
-    """First ticketing pass: cycled passengers and seats for bookings on open flights, within a fill quota."""
+    """First ticketing pass: cycled passengers and seats for bookings on open flights, within a fill quota.
+
+    With ``target``, the tickets are appended to ``target/reservation_passengers``.
+    """
     out = round_robin(read_table(spark, base, "reservations"), read_table(spark, base, "passengers"),
                       flights(spark, base), seat_map(read_table(spark, base, "aircrafts")),
                       read_table(spark, base, "reservation_passengers"), seed)
     if target is not None:
-        sinks.append_table(out, target)
+        sinks.append_table(out, f"{target.rstrip('/')}/reservation_passengers")
     return out
 
 
 def assign_seats_by_tier(spark: SparkSession, base: str, share: float = 0.2, target: str | None = None) -> DataFrame:
-    """Second ticketing pass: booking n gets passenger n; the first 20% of passengers fly First."""
+    """Second ticketing pass: booking n gets passenger n; the first 20% of passengers fly First.
+
+    With ``target``, the tickets are appended to ``target/reservation_passengers``
+    and those left without a seat are listed in ``target/unseated_tickets``.
+    """
     out = by_tier(read_table(spark, base, "reservations"), read_table(spark, base, "passengers"),
                   flights(spark, base), seat_map(read_table(spark, base, "aircrafts")), share)
     if target is not None:
-        sinks.append_table(out, target)
+        root = target.rstrip("/")
+        written = f"{root}/reservation_passengers"
+        sinks.append_table(out, written)
+        sinks.replace_table(unseated(out), f"{root}/unseated_tickets")
     return out
 
 

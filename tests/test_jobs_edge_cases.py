@@ -159,3 +159,21 @@ def test_loads_split_rows_into_clean_and_quarantined(spark, dental_dir, tmp_path
     assert not lines["passes"]
     assert not os.path.exists(os.path.join(target, "clean", "appointment_treatments"))
     assert os.path.exists(os.path.join(target, "clean", "dentists"))
+
+
+def test_targets_hold_tables_and_findings(spark, small_dir, tmp_path):
+    from ledgerline.plans import schedule, ticketing
+
+    root = str(tmp_path / "build")
+    planned = schedule.build_flight_schedule(spark, small_dir, target=root).count()
+    assert spark.read.parquet(os.path.join(root, "flightschedule")).count() == planned
+    assert os.path.exists(os.path.join(root, "schedule_findings"))
+    tickets = ticketing.assign_seats_by_tier(spark, small_dir, target=root)
+    stored = spark.read.parquet(os.path.join(root, "reservation_passengers"))
+    assert stored.count() == tickets.count()
+    unseated = spark.read.parquet(os.path.join(root, "unseated_tickets"))
+    assert unseated.count() == stored.where("seat_number IS NULL").count()
+    checks.conform_airline_types(spark, small_dir, target=root)
+    quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
+    total = sum(r["violations"] for r in checks.conform_airline_types(spark, small_dir).collect())
+    assert quarantined.count() == total
