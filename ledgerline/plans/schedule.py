@@ -44,7 +44,7 @@ def build_flight_schedule(spark: SparkSession, base: str, target: str | None = N
     flights = expand_routes(read_table(spark, base, "routes"))
     if target is not None:
         root = target.rstrip("/")
-        sinks.append_table(flights, f"{root}/flightschedule")
+        sinks.append_missing(flights, f"{root}/flightschedule", SCHEDULE_COLUMNS)
         sinks.replace_table(schedule_findings(flights), f"{root}/schedule_findings")
     return flights
 

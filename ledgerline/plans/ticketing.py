@@ -25,6 +25,7 @@ from ledgerline.sources.tables import read_table
 CODE_RADICES = (26, 9, 26, 9, 26, 26)
 CODE_SPACE = 26 * 9 * 26 * 9 * 26 * 26  # 37,015,056 codes
 TICKET_COLUMNS = ["booking_reference", "passport_number", "passport_country", "seat_number", "service_class"]
+TICKET_KEY = ["booking_reference", "passport_number", "passport_country"]
 
 
 def _affine(seed: int) -> tuple[int, int]:
@@ -72,7 +73,7 @@ def generate_bookings(spark: SparkSession, base: str, seed: int = 7, target: str
     """
     out = bookings_for(flights(spark, base), seed)
     if target is not None:
-        sinks.append_table(out, f"{target.rstrip('/')}/reservations")
+        sinks.append_missing(out, f"{target.rstrip('/')}/reservations", ["booking_reference"])
     return out
 
 
@@ -187,7 +188,7 @@ def assign_seats_round_robin(spark: SparkSession, base: str, seed: int = 7, targ
                       flights(spark, base), seat_map(read_table(spark, base, "aircrafts")),
                       read_table(spark, base, "reservation_passengers"), seed)
     if target is not None:
-        sinks.append_table(out, f"{target.rstrip('/')}/reservation_passengers")
+        sinks.append_missing(out, f"{target.rstrip('/')}/reservation_passengers", TICKET_KEY)
     return out
 
 
@@ -202,7 +203,7 @@ def assign_seats_by_tier(spark: SparkSession, base: str, share: float = 0.2, tar
     if target is not None:
         root = target.rstrip("/")
         written = f"{root}/reservation_passengers"
-        sinks.append_table(out, written)
+        sinks.append_missing(out, written, TICKET_KEY)
         sinks.replace_table(unseated(out), f"{root}/unseated_tickets")
     return out
 

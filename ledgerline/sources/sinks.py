@@ -28,3 +28,23 @@ def write_versions(frames: dict[str, DataFrame], target: str) -> dict[str, str]:
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
+
+
+def append_missing(df: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet.
+
+    Re-running a job after a failure, or running it twice, stores nothing
+    twice; rows of ``df`` that repeat a key among themselves are all kept.
+    """
+    spark = df.sparkSession
+    try:
+        stored = spark.read.schema(df.schema).parquet(path).select(*key).distinct()
+        stored.limit(1).collect()
+    except Exception:
+        df.write.mode("append").parquet(path)
+        return
+    cond = None
+    for c in key:
+        e = df[c].eqNullSafe(stored[c])
+        cond = e if cond is None else cond & e
+    df.join(stored, cond, "left_anti").write.mode("append").parquet(path)

@@ -177,3 +177,15 @@ def test_targets_hold_tables_and_findings(spark, small_dir, tmp_path):
     quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
     total = sum(r["violations"] for r in checks.conform_airline_types(spark, small_dir).collect())
     assert quarantined.count() == total
+
+
+def test_running_an_append_twice_stores_rows_once(spark, small_dir, tmp_path):
+    from ledgerline.plans import schedule, ticketing
+
+    root = str(tmp_path / "twice")
+    first = schedule.build_flight_schedule(spark, small_dir, target=root).count()
+    schedule.build_flight_schedule(spark, small_dir, target=root)
+    assert spark.read.parquet(os.path.join(root, "flightschedule")).count() == first
+    n = ticketing.generate_bookings(spark, small_dir, target=root).count()
+    ticketing.generate_bookings(spark, small_dir, target=root)
+    assert spark.read.parquet(os.path.join(root, "reservations")).count() == n
