@@ -4,7 +4,10 @@ Instants (``timestamp``) are turned into UTC wall-clock readings by adding
 their epoch microseconds to the NTZ epoch; casting would use the session zone.
 Elapsed time is taken from epoch microseconds, because timestamp arithmetic in
 Spark runs on session wall-clock time and is off by an hour across a daylight
-saving change.
+saving change. Wall-clock readings (``timestamp_ntz``) are measured by NTZ
+subtraction and formatted from their date and time fields: ``timestampdiff``
+and ``date_format`` pass them through the session zone, which moves a reading
+that falls in a skipped hour.
 """
 
 from __future__ import annotations
@@ -28,7 +31,11 @@ def instant_micros(col) -> Column:
 
 def wall_micros(col) -> Column:
     """Microseconds since the NTZ epoch of a wall-clock reading (``timestamp_ntz``)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _c(col))
+    d = _c(col) - F.expr(_NTZ_EPOCH)
+    part = lambda unit: F.extract(F.lit(unit), d).cast("long")
+    return (part("DAY") * F.lit(MICROS_PER_DAY) + part("HOUR") * F.lit(MICROS_PER_HOUR)
+            + part("MINUTE") * F.lit(MICROS_PER_MINUTE)
+            + (F.extract(F.lit("SECOND"), d) * F.lit(1_000_000)).cast("long"))
 
 
 def utc_wall_clock(col) -> Column:
@@ -65,7 +72,7 @@ def hours_between(start, end) -> Column:
 
 def utc_month(ts) -> Column:
     """The UTC calendar month of an instant as 'YYYY-MM'."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM")
+    return F.date_format(utc_wall_clock(ts).cast("date"), "yyyy-MM")
 
 
 def known_zone_names(spark: SparkSession) -> list[str]:
@@ -99,10 +106,15 @@ def ts_text(col) -> Column:
     return ntz_text(wall)
 
 
-def ntz_text(wall) -> Column:
-    """A wall-clock reading as 'yyyy-MM-dd HH:mm:ss', with '.ffffff' only when nonzero."""
+def ntz_text(wall, fraction: bool = True) -> Column:
+    """A wall-clock reading as 'yyyy-MM-dd HH:mm:ss', with '.ffffff' only when nonzero (and ``fraction``)."""
     wall = _c(wall)
-    frac = F.pmod(wall_micros(wall), F.lit(1_000_000))
-    return F.when(frac == 0, F.date_format(wall, "yyyy-MM-dd HH:mm:ss")).otherwise(
-        F.date_format(wall, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    two = lambda c: F.lpad(c.cast("string"), 2, "0")
+    text = F.concat(
+        F.date_format(wall.cast("date"), "yyyy-MM-dd"), F.lit(" "),
+        two(F.hour(wall)), F.lit(":"), two(F.minute(wall)), F.lit(":"), two(F.second(wall)),
     )
+    if not fraction:
+        return text
+    frac = F.pmod(wall_micros(wall), F.lit(1_000_000))
+    return F.when(frac == 0, text).otherwise(F.concat(text, F.lit("."), F.lpad(frac.cast("string"), 6, "0")))

@@ -41,6 +41,9 @@ def test_overlap_counts_equal_brute_force(spark, rows):
     df = spark.createDataFrame(data, "rid int, k string, _lo long, _hi long")
     got = sorted((r["rid"], r["overlaps"]) for r in overlap_counts(df, "k", ["rid"], bucket_micros=7).collect())
     assert got == _brute_counts(rows)
+    # Busy keys split into finer buckets give the same counts.
+    fine = overlap_counts(df, "k", ["rid"], bucket_micros=16, per_bucket=2, finest_micros=1).collect()
+    assert sorted((r["rid"], r["overlaps"]) for r in fine) == _brute_counts(rows)
 
 
 @SETTINGS
@@ -143,3 +146,18 @@ def test_defaults_fill_omitted_columns_only(spark):
     got = sorted(tuple(r) for r in with_defaults(batch, APPOINTMENT_DEFAULTS).select(
         "appointment_id", "reminder_sent", "checked_in").collect())
     assert got == [(1, False, None), (2, False, True)]
+
+
+def test_wall_clock_readings_in_a_skipped_hour_stay_put(spark):
+    from ledgerline.functions.time import ntz_text, wall_micros
+
+    # 02:30 on 2025-03-09 does not exist in New York; as a wall-clock reading it must not move.
+    reading = dt.datetime(2025, 3, 9, 2, 30, 0, 250)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.createDataFrame([(reading,)], "w timestamp_ntz").select(
+            wall_micros("w").alias("m"), ntz_text("w").alias("t"), ntz_text("w", fraction=False).alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row["m"] == int(reading.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert row["t"] == "2025-03-09 02:30:00.000250" and row["s"] == "2025-03-09 02:30:00"

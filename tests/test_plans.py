@@ -40,11 +40,13 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 @pytest.mark.parametrize("job", [airline_reports.local_timetable, airline_reports.aircraft_utilization,
                                  airline_reports.airport_daily_departures, checks.primary_key_violations,
                                  checks.airline_rule_violations, schedule.build_flight_schedule,
-                                 airline_reports.booking_lead_times])
+                                 airline_reports.booking_lead_times, airline_reports.monthly_occupancy,
+                                 dental.dentist_daily_load, dental.dentist_double_bookings,
+                                 checks.dental_rule_violations])
 def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir, job):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     base = sorted(rows_of_spark(job(spark, odd_dir)), key=repr)
-    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         other = sorted(rows_of_spark(job(spark, odd_dir)), key=repr)
     finally:
