@@ -52,6 +52,9 @@ def test_overlapping_pairs_equal_brute_force(spark, rows):
     data = [(i, k, lo, lo + d) for i, (k, lo, d) in enumerate(rows)]
     df = spark.createDataFrame(data, "rid int, k string, _lo long, _hi long")
     got = sorted(tuple(sorted((r["a"]["rid"], r["b"]["rid"]))) for r in overlapping_pairs(df, "k", ["rid"], 5).collect())
+    fine = sorted(tuple(sorted((r["a"]["rid"], r["b"]["rid"])))
+                  for r in overlapping_pairs(df, "k", ["rid"], 16, per_bucket=2, finest_micros=1).collect())
+    assert fine == got
     want = sorted((i, j) for i, (k, lo, hi) in enumerate([(x[1], x[2], x[3]) for x in data])
                   for j, (k2, lo2, hi2) in enumerate([(x[1], x[2], x[3]) for x in data])
                   if i < j and k == k2 and lo < hi2 and lo2 < hi)
