@@ -189,3 +189,19 @@ def test_running_an_append_twice_stores_rows_once(spark, small_dir, tmp_path):
     n = ticketing.generate_bookings(spark, small_dir, target=root).count()
     ticketing.generate_bookings(spark, small_dir, target=root)
     assert spark.read.parquet(os.path.join(root, "reservations")).count() == n
+
+
+def test_busy_minutes_merge_overlaps_across_buckets(spark, tmp_path):
+    rows = _dental_rows()
+    d = lambda h1, m1, h2, m2: {"lo": dt.datetime(2026, 3, 2, h1, m1), "hi": dt.datetime(2026, 3, 2, h2, m2)}
+    # A long period holding a short one, and a chain that crosses many ten-minute buckets.
+    rows["appointments"] += [(10, "P5", "LIC1", "Clean", d(9, 10, 9, 50), False, False),
+                             (11, "P6", "LIC1", "Clean", d(13, 0, 16, 0), False, False),
+                             (12, "P7", "LIC1", "Clean", d(13, 20, 13, 40), False, False),
+                             (13, "P8", "LIC1", "Clean", d(15, 55, 16, 30), False, False)]
+    base = write_tables(spark, str(tmp_path), rows)
+    (lic1,) = [r for r in dental.dentist_daily_load(spark, base, bucket_micros=600_000_000).collect()
+               if r["dentist_license"] == "LIC1"]
+    assert lic1["appointments"] == 7
+    assert lic1["booked_minutes"] == 30 + 30 + 15 + 40 + 180 + 20 + 35
+    assert lic1["busy_minutes"] == 60 + 15 + 210
