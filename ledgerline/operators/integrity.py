@@ -106,3 +106,14 @@ def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
 
 # Declared defaults: appointment flags start false; a booking is dated when it is stored.
 APPOINTMENT_DEFAULTS = {"reminder_sent": False, "checked_in": False}
+
+
+def scalar(one_row: DataFrame):
+    """The single value of a one-column global aggregate (a table-wide count or maximum)."""
+    return one_row.first()[0]
+
+
+def merge_one_row(frames: list[DataFrame]) -> DataFrame:
+    """Combine one-row aggregates with different columns into one row, without a join."""
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return merged.agg(*[F.max(c).alias(c) for c in merged.columns])

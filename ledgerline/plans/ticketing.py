@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.functions.keyed_random import int_draw, unit_draw
 from ledgerline.functions.time import utc_wall_clock
 from ledgerline.operators.expand import seat_counts, seat_map
+from ledgerline.operators.integrity import scalar
 from ledgerline.operators.ranking import global_row_number, rank_within
 from ledgerline.plans.airline_common import FLIGHT_KEY, flights
 from ledgerline.sources import sinks
@@ -81,13 +82,14 @@ def _distinct_people(people: DataFrame) -> DataFrame:
     return people.select("passport_number", "passport_country").distinct()
 
 
-def _people_count(people: DataFrame) -> DataFrame:
-    return _distinct_people(people).agg(F.count("*").alias("_P"))
+def _people_count(people: DataFrame) -> int:
+    """P, the number of distinct passengers: one number, used as a literal."""
+    return scalar(_distinct_people(people).agg(F.count("*")))
 
 
-def _quota(seed: int) -> F.Column:
+def _quota(seed: int, people: int) -> F.Column:
     u = F.lit(0.7) + F.lit(0.3) * unit_draw(seed, "fill_quota", *FLIGHT_KEY)
-    return F.bround(F.least(F.col("total_seats") * u - F.col("_b"), F.col("_P").cast("double")), 0).cast("int")
+    return F.bround(F.least(F.col("total_seats") * u - F.col("_b"), F.lit(float(people))), 0).cast("int")
 
 
 def _seated(flight_rows: DataFrame, seats: DataFrame) -> DataFrame:
@@ -108,10 +110,11 @@ def seats_to_fill(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
     lf = _seated(flights(spark, base), seats)
     held = _held(read_table(spark, base, "reservations"), read_table(spark, base, "reservation_passengers"), True)
     j = lf.join(held, FLIGHT_KEY, "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(0)))
-    j = j.where(F.col("_b") < F.col("total_seats")).crossJoin(F.broadcast(_people_count(read_table(spark, base, "passengers"))))
+    j = j.where(F.col("_b") < F.col("total_seats"))
+    people = _people_count(read_table(spark, base, "passengers"))
     return j.select(
         *FLIGHT_KEY, F.col("total_seats").cast("long").alias("total_seats"),
-        F.col("_b").cast("long").alias("booked_seats"), _quota(seed).alias("seats_to_add"),
+        F.col("_b").cast("long").alias("booked_seats"), _quota(seed, people).alias("seats_to_add"),
     )
 
 
@@ -142,7 +145,7 @@ def round_robin(booking_rows: DataFrame, people: DataFrame, flight_rows: DataFra
     open_fl = (
         _seated(flight_rows, seats).join(_held(booking_rows, ticket_rows, False), FLIGHT_KEY, "left")
         .withColumn("_b", F.coalesce(F.col("_b"), F.lit(0))).where(F.col("_b") < F.col("total_seats"))
-        .crossJoin(F.broadcast(total)).withColumn("_q", _quota(seed))
+        .withColumn("_q", _quota(seed, total))
     )
     sizes = seat_counts(seats).select("aircraft_registration", "first_seats", "business_seats")
     cand = (
@@ -152,7 +155,7 @@ def round_robin(booking_rows: DataFrame, people: DataFrame, flight_rows: DataFra
         .withColumn("service_class", F.when(F.col("business_seats") > 0, F.lit("Business")).otherwise(F.lit("First")))
         .withColumn("_size", F.when(F.col("business_seats") > 0, F.col("business_seats")).otherwise(F.col("first_seats")))
         .withColumn("seat_position", F.pmod(F.col("n"), F.col("_size")) + 1)
-        .withColumn("m", F.pmod(F.col("n"), F.col("_P")) + 1)
+        .withColumn("m", F.pmod(F.col("n"), F.lit(total)) + 1)
     )
     j = cand.join(numbered, "m").join(_seat_positions(seats), ["aircraft_registration", "service_class", "seat_position"])
     # A booking whose flight key has two aircraft keeps the first by registration.
@@ -169,8 +172,8 @@ def by_tier(booking_rows: DataFrame, people: DataFrame, flight_rows: DataFrame,
     numbered = _numbered_people(people)
     total = _people_count(people)
     aircraft = flight_rows.groupBy(*FLIGHT_KEY).agg(F.min("aircraft_registration").alias("aircraft_registration"))
-    pairs = bk.join(numbered, bk.n == numbered.m).drop("m").crossJoin(F.broadcast(total))
-    first = F.col("n") <= F.lit(share) * F.col("_P")
+    pairs = bk.join(numbered, bk.n == numbered.m).drop("m")
+    first = F.col("n") <= F.lit(share) * F.lit(total)
     j = (
         pairs.join(aircraft, FLIGHT_KEY, "left")
         .withColumn("service_class", F.when(first, F.lit("First")).otherwise(F.lit("Business")))

@@ -16,7 +16,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", sorted(n for n in JOBS if not n.startswith("stream_")))
 def test_no_cartesian_product_or_python_evaluation(spark, small_dir, name):
     plan = _plan(JOBS[name](spark, small_dir))
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "EvalPython" not in plan and "InPandas" not in plan
 
 
