@@ -80,12 +80,6 @@ def merge_planned_flights(spark: SparkSession, base: str, target: str | None = N
     return merged
 
 
-def replaced_keys(spark: SparkSession, base: str) -> DataFrame:
-    """Stored flight keys that the plan replaces."""
-    planned = expand_routes(read_table(spark, base, "routes")).select(*FLIGHT_KEY).distinct()
-    return read_table(spark, base, "flightschedule").select(*FLIGHT_KEY).distinct().join(planned, FLIGHT_KEY, "left_semi")
-
-
 def aircraft_schedule_conflicts(spark: SparkSession, base: str, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Pairs of flights holding the same aircraft at overlapping times."""
     fs = read_table(spark, base, "flightschedule").where(F.col("departure_time") < F.col("arrival_time"))

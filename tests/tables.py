@@ -11,7 +11,6 @@ def write_tables(spark, folder: str, rows: dict[str, list[tuple]]) -> str:
     """Write every stored table to ``folder``; tables not in ``rows`` are empty."""
     for name, spec in TABLES.items():
         df = spark.createDataFrame(rows.get(name, []), spec.schema)
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet.dir"))
-        # Readers expect <name>.parquet; a folder with that name is read the same way.
-        os.rename(os.path.join(folder, f"{name}.parquet.dir"), os.path.join(folder, f"{name}.parquet"))
+        # Readers expect <name>.parquet; a folder of that name is read the same way as a file.
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
