@@ -17,7 +17,7 @@ from ledgerline.functions.time import (
 from ledgerline.plans.airline_common import (
     FLIGHT_KEY, aircraft_capacity, bookings, flights, seated_flights, seats, ticket_flights, tickets,
 )
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_columns, read_table
 
 MONEY = "decimal(20,2)"
 TOTAL_MONEY = "decimal(30,2)"
@@ -40,7 +40,7 @@ def _economics(spark: SparkSession, base: str) -> DataFrame:
         .groupBy(*FLIGHT_KEY)
         .agg(F.sum("_bf").alias("_nf"), F.sum("_bb").alias("_nb"))
     )
-    rates = read_table(spark, base, "aircrafts").select(
+    rates = read_columns(spark, base, "aircrafts", ["registration_number", "operating_cost_per_hour"]).select(
         F.col("registration_number").alias("aircraft_registration"), F.col("operating_cost_per_hour").alias("_rate")
     )
     e = fs.join(per_flight, FLIGHT_KEY, "left").join(rates, "aircraft_registration", "left")
@@ -133,7 +133,7 @@ def aircraft_utilization(spark: SparkSession, base: str) -> DataFrame:
     g = fs.groupBy("aircraft_registration", utc_month("departure_time").alias("month")).agg(
         F.count("*").alias("flights"), F.sum(hours_between("departure_time", "arrival_time")).alias("block_hours")
     )
-    rates = read_table(spark, base, "aircrafts").select(
+    rates = read_columns(spark, base, "aircrafts", ["registration_number", "operating_cost_per_hour"]).select(
         F.col("registration_number").alias("aircraft_registration"), F.col("operating_cost_per_hour").alias("_rate")
     )
     return g.join(rates, "aircraft_registration", "left").select(
@@ -274,7 +274,7 @@ def seats_off_aircraft(spark: SparkSession, base: str) -> DataFrame:
 
 def passenger_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Every ticket with its booking, passenger names, flight, airports, times, seat and class."""
-    people = read_table(spark, base, "passengers").select("passport_number", "passport_country", "first_name", "last_name")
+    people = read_columns(spark, base, "passengers", ["passport_number", "passport_country", "first_name", "last_name"])
     j = (
         ticket_flights(spark, base)
         .join(people, ["passport_number", "passport_country"])

@@ -20,7 +20,7 @@ from ledgerline.operators.integrity import scalar
 from ledgerline.operators.ranking import global_row_number, rank_within
 from ledgerline.plans.airline_common import FLIGHT_KEY, flights
 from ledgerline.sources import sinks
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_columns, read_table
 
 # Booking code layout: letter, digit 1-9, letter, digit 1-9, letter, letter.
 CODE_RADICES = (26, 9, 26, 9, 26, 26)
@@ -82,6 +82,10 @@ def _distinct_people(people: DataFrame) -> DataFrame:
     return people.select("passport_number", "passport_country").distinct()
 
 
+def _passenger_keys(spark: SparkSession, base: str) -> DataFrame:
+    return read_columns(spark, base, "passengers", ["passport_number", "passport_country"])
+
+
 def _people_count(people: DataFrame) -> int:
     """P, the number of distinct passengers: one number, used as a literal."""
     return scalar(_distinct_people(people).agg(F.count("*")))
@@ -108,10 +112,10 @@ def seats_to_fill(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
     """For each open flight, how many seats to sell next: a random 70-100% fill target less seats booked."""
     seats = seat_map(read_table(spark, base, "aircrafts"))
     lf = _seated(flights(spark, base), seats)
-    held = _held(read_table(spark, base, "reservations"), read_table(spark, base, "reservation_passengers"), True)
+    held = _held(read_columns(spark, base, "reservations", ["booking_reference", *FLIGHT_KEY]), read_table(spark, base, "reservation_passengers"), True)
     j = lf.join(held, FLIGHT_KEY, "left").withColumn("_b", F.coalesce(F.col("_b"), F.lit(0)))
     j = j.where(F.col("_b") < F.col("total_seats"))
-    people = _people_count(read_table(spark, base, "passengers"))
+    people = _people_count(_passenger_keys(spark, base))
     return j.select(
         *FLIGHT_KEY, F.col("total_seats").cast("long").alias("total_seats"),
         F.col("_b").cast("long").alias("booked_seats"), _quota(seed, people).alias("seats_to_add"),
@@ -187,7 +191,7 @@ def assign_seats_round_robin(spark: SparkSession, base: str, seed: int = 7, targ
 
     With ``target``, the tickets are appended to ``target/reservation_passengers``.
     """
-    out = round_robin(read_table(spark, base, "reservations"), read_table(spark, base, "passengers"),
+    out = round_robin(read_columns(spark, base, "reservations", ["booking_reference", *FLIGHT_KEY]), _passenger_keys(spark, base),
                       flights(spark, base), seat_map(read_table(spark, base, "aircrafts")),
                       read_table(spark, base, "reservation_passengers"), seed)
     if target is not None:
@@ -201,7 +205,7 @@ def assign_seats_by_tier(spark: SparkSession, base: str, share: float = 0.2, tar
     With ``target``, the tickets are appended to ``target/reservation_passengers``
     and those left without a seat are listed in ``target/unseated_tickets``.
     """
-    out = by_tier(read_table(spark, base, "reservations"), read_table(spark, base, "passengers"),
+    out = by_tier(read_columns(spark, base, "reservations", ["booking_reference", *FLIGHT_KEY]), _passenger_keys(spark, base),
                   flights(spark, base), seat_map(read_table(spark, base, "aircrafts")), share)
     if target is not None:
         root = target.rstrip("/")

@@ -147,6 +147,9 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in _SPECS}
 AIRLINE_TABLES = [s.name for s in _SPECS if s.domain == "airline"]
 DENTAL_TABLES = [s.name for s in _SPECS if s.domain == "dental"]
 
+# Tables whose stored rows with equal keys are exact copies of one another.
+KEY_COPIES = ("aircrafts", "routes", "passengers", "reservations", "dentists")
+
 # Declared money columns: (table, column) -> (precision, scale) the value must fit.
 DECIMAL_LIMITS = {
     ("treatments", "treatment_cost"): (7, 2),

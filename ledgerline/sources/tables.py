@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.catalog import TABLES
+from ledgerline.sources.catalog import KEY_COPIES, TABLES
 
 
 def table_path(base: str, name: str) -> str:
@@ -24,3 +24,18 @@ def read_table(spark: SparkSession, base: str, name: str, distinct: bool = True)
 
 def read_tables(spark: SparkSession, base: str, names, distinct: bool = True) -> dict[str, DataFrame]:
     return {n: read_table(spark, base, n, distinct) for n in names}
+
+
+def read_columns(spark: SparkSession, base: str, name: str, cols: list[str]) -> DataFrame:
+    """Distinct rows of a table, projected to ``cols`` (which must hold the key).
+
+    Where rows with equal keys are copies, projecting first gives the same rows
+    as removing repeats first, and keeps the other columns out of the shuffle.
+    """
+    key = TABLES[name].key
+    missing = [k for k in key if k not in cols]
+    if missing:
+        raise ValueError(f"columns of {name} must include its key {key}")
+    if name in KEY_COPIES:
+        return read_table(spark, base, name, distinct=False).select(*cols).distinct()
+    return read_table(spark, base, name).select(*cols)

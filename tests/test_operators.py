@@ -164,3 +164,13 @@ def test_wall_clock_readings_in_a_skipped_hour_stay_put(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row["m"] == int(reading.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     assert row["t"] == "2025-03-09 02:30:00.000250" and row["s"] == "2025-03-09 02:30:00"
+
+
+def test_narrow_reads_of_copy_tables_keep_one_row_per_key(spark, odd_dir):
+    from ledgerline.sources.tables import read_columns, read_table
+
+    narrow = read_columns(spark, odd_dir, "passengers", ["passport_number", "passport_country", "last_name"])
+    wide = read_table(spark, odd_dir, "passengers").select("passport_number", "passport_country", "last_name")
+    assert sorted(map(tuple, narrow.collect()), key=repr) == sorted(map(tuple, wide.collect()), key=repr)
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "address" not in plan
