@@ -14,6 +14,15 @@ def flights(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "flightschedule")
 
 
+def flight_columns(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
+    """Distinct projections of the stored flights.
+
+    Removing repeats from the projection gives the same rows as projecting the
+    distinct flights, without shuffling the columns that are not needed.
+    """
+    return read_table(spark, base, "flightschedule", distinct=False).select(*cols).distinct()
+
+
 def bookings(spark: SparkSession, base: str) -> DataFrame:
     """Distinct bookings that name a flight: booking_reference, flight_number, departure_time.
 
@@ -50,6 +59,6 @@ def aircraft_capacity(spark: SparkSession, base: str) -> DataFrame:
 
 def seated_flights(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (flight_number, departure_time, aircraft_registration) whose aircraft has seats, with total_seats."""
-    keys = flights(spark, base).select(*FLIGHT_KEY, "aircraft_registration").distinct()
+    keys = flight_columns(spark, base, [*FLIGHT_KEY, "aircraft_registration"])
     cap = aircraft_capacity(spark, base).select("aircraft_registration", "total_seats")
     return keys.join(cap, "aircraft_registration").select(*FLIGHT_KEY, "aircraft_registration", "total_seats")

@@ -15,7 +15,7 @@ from ledgerline.functions.time import (
     utc_month, wall_micros, with_known_zone,
 )
 from ledgerline.plans.airline_common import (
-    FLIGHT_KEY, aircraft_capacity, bookings, flights, seated_flights, seats, ticket_flights, tickets,
+    FLIGHT_KEY, aircraft_capacity, bookings, flight_columns, flights, seated_flights, seats, ticket_flights, tickets,
 )
 from ledgerline.sources.tables import read_columns, read_table
 
@@ -149,7 +149,7 @@ def _airport_zones(spark: SparkSession, base: str) -> DataFrame:
 
 def airport_daily_departures(spark: SparkSession, base: str) -> DataFrame:
     """Departures per origin airport and local calendar day of departure."""
-    deps = flights(spark, base).select(*FLIGHT_KEY, "origin_airport").distinct()
+    deps = flight_columns(spark, base, [*FLIGHT_KEY, "origin_airport"])
     zones = _airport_zones(spark, base)
     j = deps.join(zones, deps.origin_airport == zones.airport_code, "left")
     local_date = F.to_date(local_wall_clock("departure_time", "zone_ok"))
@@ -161,7 +161,7 @@ def airport_daily_departures(spark: SparkSession, base: str) -> DataFrame:
 
 def frequent_travellers_top_k(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The k passengers with the most distinct scheduled flights."""
-    known = flights(spark, base).select(*FLIGHT_KEY).distinct()
+    known = flight_columns(spark, base, FLIGHT_KEY)
     flown = (
         ticket_flights(spark, base)
         .select("passport_number", "passport_country", *FLIGHT_KEY)
@@ -181,7 +181,7 @@ def _booking_leads(spark: SparkSession, base: str) -> DataFrame:
     bk = read_table(spark, base, "reservations").where(
         F.col("flight_number").isNotNull() & F.col("departure_time").isNotNull()
     )
-    routes = flights(spark, base).select(*FLIGHT_KEY, "origin_airport", "destination_airport").distinct()
+    routes = flight_columns(spark, base, [*FLIGHT_KEY, "origin_airport", "destination_airport"])
     lead = (instant_micros("departure_time") - wall_micros("booking_date")) / F.lit(float(MICROS_PER_DAY))
     return bk.join(routes, FLIGHT_KEY).select("origin_airport", "destination_airport", lead.alias("lead_days"))
 
@@ -207,7 +207,7 @@ def approx_lead_time_quantiles(spark: SparkSession, base: str, accuracy: int = 1
 
 def approx_distinct_passengers_per_route(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Distinct passengers per route, estimated with HyperLogLog++ sketches merged across tasks."""
-    routes = flights(spark, base).select(*FLIGHT_KEY, "origin_airport", "destination_airport").distinct()
+    routes = flight_columns(spark, base, [*FLIGHT_KEY, "origin_airport", "destination_airport"])
     flown = ticket_flights(spark, base).join(routes, FLIGHT_KEY)
     return flown.groupBy("origin_airport", "destination_airport").agg(
         F.approx_count_distinct(F.struct("passport_number", "passport_country"), rsd).alias("passengers")
@@ -355,8 +355,7 @@ def flight_lookup(spark: SparkSession, base: str, number: str = "ZQ00000") -> Da
 def route_load_factors(spark: SparkSession, base: str) -> DataFrame:
     """Per directed route: flights with seats, seats offered and booked, and the overall load factor."""
     lf = flight_load_factors(spark, base)
-    routes = flights(spark, base).select(*FLIGHT_KEY, "aircraft_registration", "origin_airport",
-                                         "destination_airport").distinct()
+    routes = flight_columns(spark, base, [*FLIGHT_KEY, "aircraft_registration", "origin_airport", "destination_airport"])
     g = lf.join(routes, [*FLIGHT_KEY, "aircraft_registration"]).groupBy("origin_airport", "destination_airport").agg(
         F.count("*").alias("flights"),
         F.sum("total_seats").cast("long").alias("seats_offered"),
