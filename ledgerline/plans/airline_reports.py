@@ -67,7 +67,7 @@ def flight_economics(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _verdict(revenue, cost):
+def _profit_label(revenue, cost):
     return F.when(revenue > cost, F.lit("Yes, profitable")).otherwise(F.lit("No, unprofitable"))
 
 
@@ -80,7 +80,7 @@ def profit_summary(spark: SparkSession, base: str) -> DataFrame:
     return totals.select("total_revenue", cost.alias("total_cost")).select(
         "total_revenue", "total_cost",
         (F.col("total_revenue") - F.col("total_cost")).cast(TOTAL_MONEY).alias("profit"),
-        _verdict(F.col("total_revenue"), F.col("total_cost")).alias("is_profitable"),
+        _profit_label(F.col("total_revenue"), F.col("total_cost")).alias("is_profitable"),
     )
 
 

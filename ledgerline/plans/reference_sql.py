@@ -16,12 +16,12 @@ def _fragment(name: str) -> str:
     return (_DIR / f"_{name}.sql").read_text()
 
 
-def oracle(name: str) -> str:
+def reference_sql(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
     for frag in ("seat_map", "appointments"):
         text = text.replace("{{" + frag + "}}", "(" + _fragment(frag) + ")")
     return text
 
 
-def oracle_names() -> list[str]:
+def reference_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in _DIR.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))

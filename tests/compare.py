@@ -44,6 +44,6 @@ def assert_same_rows(spark_rows, duck_rows, label=""):
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
         raise AssertionError(
-            f"{label}: {len(spark_rows)} spark rows vs {len(duck_rows)} oracle rows\n"
-            f"  only in spark: {only_a}\n  only in oracle: {only_b}"
+            f"{label}: {len(spark_rows)} spark rows vs {len(duck_rows)} reference rows\n"
+            f"  only in spark: {only_a}\n  only in reference SQL: {only_b}"
         )

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerline.plans import airline_reports, checks, dental, loads, maintenance, schedule, ticketing, tidy
-from ledgerline.plans.oracles import oracle
+from ledgerline.plans.reference_sql import reference_sql
 from ledgerline.streaming import jobs as streams
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
@@ -86,7 +86,7 @@ def odd_duck(odd_dir):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, odd_duck, name):
     got = rows_of_spark(JOBS[name](spark, odd_dir))
-    want = rows_of_duck(odd_duck, oracle(name))
+    want = rows_of_duck(odd_duck, reference_sql(name))
     assert_same_rows(got, want, name)
 
 
@@ -94,7 +94,7 @@ def test_matches_reference_sql_on_odd_tables(spark, odd_dir, odd_duck, name):
                                   "primary_key_violations", "assign_seats_by_tier", "local_timetable"])
 def test_matches_reference_sql_on_small_tables(spark, small_dir, name):
     got = rows_of_spark(JOBS[name](spark, small_dir))
-    want = rows_of_duck(duck_for(small_dir), oracle(name))
+    want = rows_of_duck(duck_for(small_dir), reference_sql(name))
     assert_same_rows(got, want, name)
 
 
