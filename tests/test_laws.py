@@ -91,3 +91,50 @@ def test_audit_counts_agree_with_the_named_checks(spark, small_dir):
         assert audit[(r["table_name"], "check")] == r["count"]
     orphan_tickets = ticket_orphans(spark, small_dir).drop("reference").distinct().count()
     assert audit[("reservation_passengers", "orphan")] == orphan_tickets
+
+
+def test_numbering_and_passes_do_not_depend_on_partition_count(spark, small_dir):
+    from ledgerline.plans import tidy
+    from tests.compare import rows_of_spark
+
+    results = []
+    for parts in ("1", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        results.append((sorted(rows_of_spark(tidy.number_bookings(spark, small_dir)), key=repr),
+                        sorted(rows_of_spark(ticketing.assign_seats_by_tier(spark, small_dir)), key=repr)))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+
+
+def test_filled_plus_remaining_is_the_seat_map_size(spark, odd_dir):
+    from ledgerline.plans.airline_common import flight_columns, seats
+
+    cap = {r[0]: r[1] for r in seats(spark, odd_dir).groupBy("aircraft_registration").count().collect()}
+    regs = {}
+    for r in flight_columns(spark, odd_dir, ["flight_number", "departure_time", "origin_airport",
+                                              "destination_airport", "aircraft_registration"]).collect():
+        route = f"{r['origin_airport']} to {r['destination_airport']}"
+        regs.setdefault((r["flight_number"], r["departure_time"], route), set()).add(r["aircraft_registration"])
+    for r in airline_reports.seat_availability(spark, odd_dir).collect():
+        held = [reg for reg in regs[(r["flight_number"], r["departure_time"], r["route"])] if reg in cap]
+        if len(held) == 1:
+            assert r["seats_filled"] + r["seats_remaining"] == cap[held[0]]
+
+
+def test_cascaded_delete_leaves_no_orphans(spark, odd_dir, tmp_path):
+    import os
+
+    from ledgerline.plans import maintenance
+
+    unused = ["Molar Endodontics", "Porcelain Crown "]
+    target = str(tmp_path / "deleted")
+    report = maintenance.delete_treatments(spark, odd_dir, doomed=unused, target=target)
+    blocked = report.where("effect = 'blocker'").count() > 0
+    assert os.path.exists(target) != blocked
+    if not blocked:
+        specs = spark.read.parquet(os.path.join(target, "dentist_specialties"))
+        lines = spark.read.parquet(os.path.join(target, "appointment_treatments"))
+        assert specs.where(F.col("treatment_name").isin(unused)).count() == 0
+        assert lines.join(specs, ["dentist_license", "treatment_name"], "left_anti").join(
+            read_table(spark, odd_dir, "appointment_treatments").select("dentist_license", "treatment_name").distinct()
+            .where(F.col("treatment_name").isin(unused)), ["dentist_license", "treatment_name"], "left_semi").count() == 0
