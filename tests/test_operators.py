@@ -174,3 +174,26 @@ def test_narrow_reads_of_copy_tables_keep_one_row_per_key(spark, odd_dir):
     assert sorted(map(tuple, narrow.collect()), key=repr) == sorted(map(tuple, wide.collect()), key=repr)
     plan = narrow._jdf.queryExecution().executedPlan().toString()
     assert "address" not in plan
+
+
+def test_declared_distinct_tables_skip_the_repeat_removal(spark, small_dir, tmp_path):
+    import os
+
+    from ledgerline.plans import airline_reports
+    from ledgerline.sources.catalog import TABLES as ALL
+    from ledgerline.sources.tables import read_table
+    from tests.compare import rows_of_spark
+
+    clean = str(tmp_path / "clean")
+    for name in ALL:
+        read_table(spark, small_dir, name).write.parquet(os.path.join(clean, f"{name}.parquet"))
+    exact = sorted(rows_of_spark(airline_reports.flight_economics(spark, small_dir)), key=repr)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    more = shuffles(airline_reports.flight_economics(spark, clean))
+    spark.conf.set("ledgerline.tables.distinct", "true")
+    try:
+        df = airline_reports.flight_economics(spark, clean)
+        assert sorted(rows_of_spark(df), key=repr) == exact
+        assert shuffles(df) < more
+    finally:
+        spark.conf.unset("ledgerline.tables.distinct")
