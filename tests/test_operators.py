@@ -188,12 +188,12 @@ def test_declared_distinct_tables_skip_the_repeat_removal(spark, small_dir, tmp_
     for name in ALL:
         read_table(spark, small_dir, name).write.parquet(os.path.join(clean, f"{name}.parquet"))
     exact = sorted(rows_of_spark(airline_reports.flight_economics(spark, small_dir)), key=repr)
-    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("HashAggregate")
     more = shuffles(airline_reports.flight_economics(spark, clean))
     spark.conf.set("ledgerline.tables.distinct", "true")
     try:
         df = airline_reports.flight_economics(spark, clean)
-        assert sorted(rows_of_spark(df), key=repr) == exact
         assert shuffles(df) < more
+        assert sorted(rows_of_spark(df), key=repr) == exact
     finally:
         spark.conf.unset("ledgerline.tables.distinct")
