@@ -138,3 +138,22 @@ def test_cascaded_delete_leaves_no_orphans(spark, odd_dir, tmp_path):
         assert lines.join(specs, ["dentist_license", "treatment_name"], "left_anti").join(
             read_table(spark, odd_dir, "appointment_treatments").select("dentist_license", "treatment_name").distinct()
             .where(F.col("treatment_name").isin(unused)), ["dentist_license", "treatment_name"], "left_semi").count() == 0
+
+
+def test_whole_build_is_consistent(spark, small_dir):
+    from ledgerline.operators.expand import seat_map
+    from ledgerline.plans.setup import build_airline
+
+    built = build_airline(spark, small_dir, seed=3)
+    flights = built["flightschedule"].select("flight_number", "departure_time").distinct().count()
+    assert built["reservations"].count() == flights
+    assert built["reservations"].select("booking_reference").distinct().count() == flights
+    people = read_table(spark, small_dir, "passengers").select("passport_number", "passport_country").distinct().count()
+    assert built["passengers"].count() == people
+    assert built["passengers"].select("passport_number").distinct().count() == people
+    assert built["seat_configurations"].count() == seat_map(read_table(spark, small_dir, "aircrafts")).count()
+    tickets = built["reservation_passengers"]
+    assert tickets.join(built["reservations"], "booking_reference", "left_anti").count() == 0
+    assert tickets.join(built["passengers"], ["passport_number", "passport_country"], "left_anti").count() == 0
+    # The second pass gives every booking one passenger while passengers last; the first adds at most one more.
+    assert tickets.count() <= 2 * flights
