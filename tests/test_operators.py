@@ -197,3 +197,19 @@ def test_declared_distinct_tables_skip_the_repeat_removal(spark, small_dir, tmp_
         assert sorted(rows_of_spark(df), key=repr) == exact
     finally:
         spark.conf.unset("ledgerline.tables.distinct")
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 80), st.integers(1, 30)), max_size=14))
+def test_covered_length_equals_brute_force_union(spark, rows):
+    from ledgerline.operators.overlaps import covered_length
+
+    data = [(k, lo, lo + d, i) for i, (k, lo, d) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, _lo long, _hi long, _row int")
+    got = {r["k"]: (r["periods"], r["booked"], r["covered"]) for r in covered_length(df, ["k"], 7).collect()}
+    want = {}
+    for k in {x[0] for x in data}:
+        spans = [(lo, hi) for kk, lo, hi, _ in data if kk == k]
+        covered = len({t for lo, hi in spans for t in range(lo, hi)})
+        want[k] = (len(spans), sum(hi - lo for lo, hi in spans), covered)
+    assert got == want
