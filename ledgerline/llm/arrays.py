@@ -34,26 +34,34 @@ def combine_arrays(
     """
     step = PIECE_BYTES // np.dtype(dtype).itemsize
 
+    def sent(at: int, part: np.ndarray) -> pa.RecordBatch:
+        packed = pa.compress(part.tobytes(), codec="zstd", asbytes=True)
+        return pa.RecordBatch.from_pydict({"at": pa.array([at], pa.int64()), "part": pa.array([packed], pa.binary())})
+
+    def unpacked(at: int, part: bytes) -> np.ndarray:
+        length = min(step, size - at) * np.dtype(dtype).itemsize
+        return np.frombuffer(pa.decompress(part, length, codec="zstd"), dtype)
+
     def pieces(batches):
         array = fill(batches).astype(dtype, copy=False)
         for at in range(0, size, step):
             if (part := array[at : at + step]).any():
-                yield pa.RecordBatch.from_pydict({"at": pa.array([at], pa.int64()), "part": pa.array([part.tobytes()], pa.binary())})
+                yield sent(at, part)
 
     def merged(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at, part in zip(batch["at"].to_pylist(), batch["part"]):
-                part = np.frombuffer(part.as_buffer(), dtype)
+            for at, part in zip(batch["at"].to_pylist(), batch["part"].to_pylist()):
+                part = unpacked(at, part)
                 sums[at] = merge(sums[at], part) if at in sums else part.copy()
         for at, part in sums.items():
-            yield pa.RecordBatch.from_pydict({"at": pa.array([at], pa.int64()), "part": pa.array([part.tobytes()], pa.binary())})
+            yield sent(at, part)
 
     schema = "at bigint, part binary"
     parts = rows.mapInArrow(pieces, schema).withColumn("lane", F.spark_partition_id() % LANES)
     parts = parts.repartition("at", "lane").mapInArrow(merged, schema)
     out = np.zeros(size, dtype)
     for row in parts.repartition("at").mapInArrow(merged, schema).toLocalIterator():
-        part = np.frombuffer(row["part"], dtype)
+        part = unpacked(row["at"], row["part"])
         out[row["at"] : row["at"] + len(part)] = part
     return out

@@ -12,7 +12,7 @@ of the first few. Documents are indexed by these:
   in a part. There are more parts than similar documents can differ in, so such
   documents agree in one part at least.
 
-Documents that meet in the index are then compared exactly.
+Documents that meet in the index are then compared exactly, shingle by shingle.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ from ledgerline.llm.storage import stored
 from ledgerline.llm.words import mix, shingle_hashes, text_blocks, word_hashes
 
 
+#: Sets and shingles in a block of a family; a task compares two blocks at most.
+BLOCK_SETS = 1500
+BLOCK_SHINGLES = 2_000_000
+COLUMNS_AT_ONCE = 2048
+
+
 class Prefixes:
     """Index entries of shingle sets for a threshold in percent."""
 
@@ -76,16 +82,30 @@ def _shingle_sets(texts: pa.Array, words: int):
             yield np.unique(hashes[a:b])
 
 
-def _similar(percent: int):
-    def compare(one: pa.Array, other: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(one, other):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            common = len(a) + len(b) - len(np.union1d(a, b))
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pa.array(out, pa.bool_())
-
-    return F.arrow_udf(compare, "boolean")
+def _groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the number of the first one that links reach, comparing all of them with each other."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    rows, column = rows[shared], (np.cumsum(counts > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [start, start + COLUMNS_AT_ONCE])
+        member = np.zeros((len(sets), min(COLUMNS_AT_ONCE, int(column[-1]) + 1 - start)), np.float32)
+        member[rows[a:b], column[a:b] - start] = 1
+        common += member @ member.T
+    sizes = np.array([len(s) for s in sets])
+    linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        reached = np.where(linked, first, len(sets)).min(1)
+        reached = reached[reached]
+        if (reached == first).all():
+            return first
+        first = reached
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, cell_bits: int = CELL_BITS) -> DataFrame:
@@ -97,10 +117,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, cell_bits: i
     Rows that repeat a ``doc_id`` are documents of their own. A null ``doc_id``
     never names a group of others; alone, it names its own.
 
-    Equal sets are one set from the start. Of the sets that meet in an index
-    entry, each is compared with the smallest one first. Only those which this
-    leaves in different groups are compared with each other, so a large group
-    of copies costs one comparison each, not one for every pair.
+    Equal sets are one set from the start. Sets that meet in index entries form
+    a family, and only sets of one family are compared. A family goes to one task
+    as a whole, or in pairs of blocks if it is large; what comes back is one link
+    for each set, not one for every pair.
     """
     spark, prefixes = docs.sparkSession, Prefixes(percent)
 
@@ -127,24 +147,35 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, cell_bits: i
     sets = indexed.where("shingles is not null").select("name", "shingles")
     entries = indexed.where("entries is not null").select("name", F.explode("entries").alias("entry")).distinct()
     leads = entries.groupBy("entry").agg(F.min("name").alias("lead"), F.max("name").alias("last")).where("lead != last").drop("last")
-    meeting = stored(entries.join(leads, "entry"), "index")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        one = sets.select(F.col("name").alias("a"), F.col("shingles").alias("one")).dropDuplicates(["a"])
-        other = sets.select(F.col("name").alias("b"), F.col("shingles").alias("other")).dropDuplicates(["b"])
-        return stored(pairs.distinct().join(one, "a").join(other, "b").where(_similar(percent)("one", "other")).select("a", "b"), name)
-
-    links = linked(meeting.where("name != lead").select(F.col("lead").alias("a"), F.col("name").alias("b")), "links-to-leads")
-    groups = connected_components(links)
-    group_of = lambda node, out: groups.select(F.col("node").alias(node), F.col("component").alias(out))
-    placed = meeting.join(group_of("name", "group"), "name", "left").join(group_of("lead", "lead_group"), "lead", "left")
-    placed = placed.select("entry", "name", "lead", F.coalesce("group", "name").alias("group"), F.coalesce("lead_group", "lead").alias("lead_group"))
-    apart = placed.where("group != lead_group").select("entry", F.col("name").alias("a"), F.col("group").alias("a_group"))
-    # The other one is of the lead's group, or apart itself: then the pair is taken once.
-    rest = placed.where("name != lead").join(apart, "entry").where("group != a_group and (group = lead_group or name > a)")
-    links = links.union(linked(rest.select("a", F.col("name").alias("b")), "links-apart"))
-    groups = connected_components(links)
-
-    members = indexed.select("doc_id", "n_shingles", "name").join(group_of("name", "group"), "name", "left").withColumn("group", F.coalesce("group", "name"))
+    families = connected_components(entries.join(leads, "entry").select(F.col("name").alias("a"), F.col("lead").alias("b")))
+    related = sets.join(families.withColumnRenamed("node", "name"), "name").dropDuplicates(["name"])
+    sizes = related.groupBy("component").agg(F.count("*").alias("sets"), F.sum(F.octet_length("shingles") / 8).alias("total"))
+    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other)))
+    dealt = related.join(sizes.select("component", blocks.alias("blocks")), "component").select(F.explode(pairs).alias("pair"), "name", "shingles")
+
+    def compare(batches):
+        pair, names, sets = None, [], []
+        links: list[tuple[bytes, bytes]] = []
+
+        def finish():
+            if len(sets) > 1:
+                links.extend((names[i], names[first]) for i, first in enumerate(_groups(sets, percent)) if first != i)
+
+        for batch in batches:
+            for key, name, shingles in zip(batch["pair"].to_pylist(), batch["name"].to_pylist(), batch["shingles"]):
+                if key != pair:
+                    finish()
+                    pair, names, sets = key, [], []
+                names.append(name)
+                sets.append(np.frombuffer(shingles.as_buffer(), np.uint64))
+        finish()
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+    links = dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a binary, b binary")
+    groups = connected_components(stored(links, "near-copy-links")).select(F.col("node").alias("name"), F.col("component").alias("group"))
+
+    members = indexed.select("doc_id", "n_shingles", "name").join(groups, "name", "left").withColumn("group", F.coalesce("group", "name"))
     first = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return members.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
