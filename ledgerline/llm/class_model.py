@@ -21,7 +21,7 @@ from ledgerline.llm.words import text_blocks, word_hashes
 
 KNOWN_WORDS = 1 << 18  # whose counts every task holds; rarer ones are looked up by a join
 CLASSED_WORDS = 1 << 15  # with a class; all rarer words form one of their own
-SEED_WORDS = 2048  # whose classes the exchange algorithm finds
+SEED_WORDS = 1024  # whose classes the exchange algorithm finds
 CLASSES = 48
 PRIOR = 0.1  # added to the count of every word and of one unseen word
 
@@ -127,10 +127,9 @@ class ClassModel:
         self.words = stored(texts.mapInArrow(count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
         total = self.words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         self.tokens, self.distinct = int(total[0]), int(total[1])
-        top = self.words.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).toPandas()
-        self.counts = top["count"].to_numpy(np.int64)
-        vocabulary = self.vocabulary = training.sparkSession.sparkContext.broadcast(Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64)))
-        classed, seeds = min(CLASSED_WORDS, len(top)), min(SEED_WORDS, len(top))
+        hashes, self.counts = self._frequent()
+        vocabulary = self.vocabulary = training.sparkSession.sparkContext.broadcast(Vocabulary(hashes))
+        classed, seeds = min(CLASSED_WORDS, len(hashes)), min(SEED_WORDS, len(hashes))
 
         def seed_pairs(first, second):
             a, b = vocabulary.value.rank(first), vocabulary.value.rank(second)
@@ -152,7 +151,7 @@ class ClassModel:
         member = np.eye(classes)[seed_classes]
         table = member.T @ seed_counts @ member + PRIOR
         fit = around[:, :classes] @ np.log(table / table.sum(0)) + around[:, classes:] @ np.log(table / table.sum(1, keepdims=True)).T
-        of_word = np.full(len(top) + 1, classes)  # the last entry stands for words of no rank
+        of_word = np.full(len(hashes) + 1, classes)  # the last entry stands for words of no rank
         of_word[:classed] = np.argmax(fit, axis=1)
         of_word[:seeds] = seed_classes
 
@@ -168,6 +167,24 @@ class ClassModel:
         within = np.where(of_word[:-1] < classes, np.log10(self.counts / np.maximum(members[of_word[:-1]], 1)), np.log10((self.counts + PRIOR) / rare))
         self.parts = training.sparkSession.sparkContext.broadcast((of_word, steps, np.append(within, -np.log10(rare))))
 
+    def _frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and counts of the most frequent words, at most KNOWN_WORDS, by rank.
+
+        Steps of an eighth of a power of two in the counts say how rare a word
+        may be, so no task sorts more words than it has.
+        """
+        step = F.floor(F.log2("count") * 8)
+        room, least = KNOWN_WORDS, None
+        for row in sorted(self.words.groupBy(step.alias("step")).count().collect(), reverse=True):
+            room -= row["count"]
+            if room < 0:
+                break
+            least = row["step"]
+        top = self.words.where(step >= least if least is not None else F.lit(False)).toArrow()
+        hashes, counts = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
+        order = np.lexsort((hashes, -counts))
+        return hashes[order], counts[order]
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Put these columns in place of ``text``, and of columns of the same names.
 
