@@ -18,6 +18,7 @@ from ledgerline.llm.html_text import extract_main_text
 from ledgerline.llm.jaccard_join import near_copies
 from ledgerline.llm.lines import drop_shared_lines
 from ledgerline.llm.quality import QualityModel
+from ledgerline.llm.repeats import drop_repeated_passages
 from ledgerline.llm.sharding import shuffle_into_shards
 from ledgerline.llm.storage import corpus_table
 
@@ -66,6 +67,13 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     return contaminated(corpus_table(spark, base, "documents"), corpus_table(spark, base, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur more than once."""
+    cut = drop_repeated_passages(corpus_table(spark, base, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shared_lines(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document once lines found in three documents or more stay in one only."""
     kept = drop_shared_lines(corpus_table(spark, base, "documents").select("doc_id", "text"))
