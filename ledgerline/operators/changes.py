@@ -24,8 +24,7 @@ class Reference:
     child_cols: tuple[str, ...]
     parent: str
     parent_cols: tuple[str, ...]
-    on_delete: str  # "cascade", "restrict" or "set_null"
-    on_update: str = "no_action"  # "cascade" or "no_action"
+    on_delete: str  # "cascade" or "restrict"
 
 
 # The dental office's final rules: specialties and their billed lines follow a
@@ -40,21 +39,16 @@ DENTAL_REFERENCES = (
     Reference("appointment_treatments", ("appointment_id",), "appointments", ("appointment_id",), "restrict"),
 )
 
-# The older dental rule that blanked the license on specialties instead.
-DENTAL_SET_NULL_REFERENCES = (
-    Reference("dentist_specialties", ("dentist_license",), "dentists", ("dentist_license",), "set_null"),
-)
-
-# Airline rules: every key change cascades; seats follow their aircraft and
+# Airline rules: seats follow their aircraft and
 # tickets their booking; flights and tickets block deletes of what they use.
 AIRLINE_REFERENCES = (
-    Reference("seat_configurations", ("aircraft_registration",), "aircrafts", ("registration_number",), "cascade", "cascade"),
-    Reference("flightschedule", ("aircraft_registration",), "aircrafts", ("registration_number",), "restrict", "cascade"),
-    Reference("flightschedule", ("origin_airport",), "airports", ("airport_code",), "restrict", "cascade"),
-    Reference("flightschedule", ("destination_airport",), "airports", ("airport_code",), "restrict", "cascade"),
-    Reference("reservation_passengers", ("booking_reference",), "reservations", ("booking_reference",), "cascade", "cascade"),
+    Reference("seat_configurations", ("aircraft_registration",), "aircrafts", ("registration_number",), "cascade"),
+    Reference("flightschedule", ("aircraft_registration",), "aircrafts", ("registration_number",), "restrict"),
+    Reference("flightschedule", ("origin_airport",), "airports", ("airport_code",), "restrict"),
+    Reference("flightschedule", ("destination_airport",), "airports", ("airport_code",), "restrict"),
+    Reference("reservation_passengers", ("booking_reference",), "reservations", ("booking_reference",), "cascade"),
     Reference("reservation_passengers", ("passport_number", "passport_country"), "passengers",
-              ("passport_number", "passport_country"), "restrict", "cascade"),
+              ("passport_number", "passport_country"), "restrict"),
 )
 
 
@@ -62,11 +56,25 @@ def _keys_as(df: DataFrame, src: tuple[str, ...], dst: tuple[str, ...]) -> DataF
     return df.select(*[F.col(s).alias(d) for s, d in zip(src, dst)]).distinct()
 
 
-def cascade_reach(tables: dict[str, DataFrame], refs, start: str, doomed: DataFrame) -> dict[str, DataFrame]:
+def _parent_keys(reached: dict[str, DataFrame], r: Reference, start: str, doomed: DataFrame | None) -> DataFrame:
+    """The parent keys that ``r`` follows, named as in its child.
+
+    Given ``doomed``, references to ``start`` follow those keys themselves, so
+    children of a key without a parent row are found too.
+    """
+    if doomed is not None and r.parent == start and set(r.parent_cols) == set(doomed.columns):
+        return _keys_as(doomed, r.parent_cols, r.child_cols)
+    return _keys_as(reached[r.parent], r.parent_cols, r.child_cols)
+
+
+def cascade_reach(tables: dict[str, DataFrame], refs, start: str, doomed: DataFrame,
+                  from_keys: bool = False) -> dict[str, DataFrame]:
     """Rows reached from ``doomed`` rows of ``start`` over cascading references, with ``_depth``.
 
     ``doomed`` holds key columns of ``start``; a row of ``start`` is doomed
-    when it matches on all of them. Each row keeps its smallest depth.
+    when it matches on all of them. Each row keeps its smallest depth. With
+    ``from_keys``, rows that refer to a doomed key count as reached even if no
+    row of ``start`` holds that key.
     """
     first = tables[start].join(doomed, list(doomed.columns), "left_semi").withColumn("_depth", F.lit(0))
     found = {start: [first]}
@@ -76,7 +84,7 @@ def cascade_reach(tables: dict[str, DataFrame], refs, start: str, doomed: DataFr
         for r in refs:
             if r.on_delete != "cascade" or r.parent not in frontier:
                 continue
-            keys = _keys_as(frontier[r.parent], r.parent_cols, r.child_cols)
+            keys = _parent_keys(frontier, r, start, doomed if from_keys and depth == 1 else None)
             rows = tables[r.child].join(keys, list(r.child_cols), "left_semi").withColumn("_depth", F.lit(depth))
             nxt.setdefault(r.child, []).append(rows)
         if not nxt:
@@ -92,13 +100,14 @@ def cascade_reach(tables: dict[str, DataFrame], refs, start: str, doomed: DataFr
     return out
 
 
-def blocking_rows(tables: dict[str, DataFrame], refs, reached: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Rows whose restricting reference points at a reached row."""
+def blocking_rows(tables: dict[str, DataFrame], refs, reached: dict[str, DataFrame], start: str = "",
+                  doomed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Rows whose restricting reference points at a reached row, or at a ``doomed`` key of ``start``."""
     out: dict[str, list[DataFrame]] = {}
     for r in refs:
         if r.on_delete != "restrict" or r.parent not in reached:
             continue
-        keys = _keys_as(reached[r.parent], r.parent_cols, r.child_cols)
+        keys = _parent_keys(reached, r, start, doomed)
         out.setdefault(r.child, []).append(tables[r.child].join(keys, list(r.child_cols), "left_semi"))
     return {t: union_all(v).distinct() for t, v in out.items()}
 

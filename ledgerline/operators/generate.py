@@ -36,7 +36,13 @@ def _pick(words: list[str], seed: int, field: str, row: Column) -> Column:
 
 
 def synthetic_people(spark: SparkSession, n: int, seed: int = 7, as_of: str = "2026-01-01") -> DataFrame:
-    """``n`` passengers with the eleven passenger columns; passports expire 1 to 10 years after ``as_of``."""
+    """``n`` passengers with the eleven passenger columns; passports expire 1 to 10 years after ``as_of``.
+
+    Passport numbers have nine digits and never repeat, so more than 10^9
+    passengers are refused.
+    """
+    if n > PASSPORT_SPACE:
+        raise ValueError(f"passport numbers for at most {PASSPORT_SPACE} passengers")
     a = (int(seed) * 7919 + 104729) % PASSPORT_SPACE
     while gcd(a, PASSPORT_SPACE) != 1:
         a += 1

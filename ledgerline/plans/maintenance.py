@@ -19,7 +19,7 @@ from ledgerline.operators.expand import seat_map
 from ledgerline.operators.integrity import key_violations, union_all
 from ledgerline.sources import sinks
 from ledgerline.sources.catalog import SEAT_CONFIGURATIONS, TABLES
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_path
 
 DENTAL = ["dentists", "treatments", "dentist_specialties", "appointments", "appointment_treatments"]
 
@@ -53,7 +53,7 @@ def _findings(rows: dict[str, DataFrame], effect: str) -> list[DataFrame]:
     for name, df in rows.items():
         out.append(df.select(
             F.lit(effect).alias("effect"), F.lit(name).alias("table_name"),
-            joined_text(_key_of(name), df.schema).alias("row_text"),
+            joined_text(_key_of(name), df.schema, empty_null=True).alias("row_text"),
         ))
     return out
 
@@ -63,10 +63,10 @@ def _dental_tables(spark, base):
 
 
 def _delete(spark, tables, refs, start, doomed, target):
-    reached = cascade_reach(tables, refs, start, doomed)
-    blockers = blocking_rows(tables, refs, reached)
+    reached = cascade_reach(tables, refs, start, doomed, from_keys=True)
+    blockers = blocking_rows(tables, refs, reached, start, doomed)
     report = union_all(_findings({t: d.drop("_depth") for t, d in reached.items()}, "cascade")
-                       + _findings(blockers, "blocker")).distinct()
+                       + _findings(blockers, "blocker"))
     if target is not None:
         blocked = any(not b.isEmpty() for b in blockers.values())
         if not blocked:
@@ -147,7 +147,7 @@ def delete_dentists_set_null(spark: SparkSession, base: str, doomed: Iterable[st
         sinks.write_versions({"dentists": dentists, "dentist_specialties": out}, target)
         missing = out.agg(F.count_if(F.col("dentist_license").isNull()).alias("missing")).select(
             F.lit("dentist_specialties").alias("table_name"), F.lit("dentist_license").alias("column_name"), "missing")
-        sinks.replace_table(missing, f"{target.rstrip('/')}/missing_values")
+        sinks.replace_table(missing, table_path(target, "missing_values"))
     return out
 
 
@@ -163,13 +163,13 @@ def cascade_closure(spark: SparkSession, base: str, table: str = "dentists",
     blockers = blocking_rows(tables, DENTAL_REFERENCES, reached)
     parts = []
     for name, df in reached.items():
-        parts.append(df.groupBy(joined_text(_key_of(name), df.schema).alias("row_text")).agg(
-            F.min("_depth").cast("int").alias("depth")).select(
-            F.lit(name).alias("table_name"), "row_text", "depth", F.lit("cascade").alias("effect")))
+        parts.append(df.select(
+            F.lit(name).alias("table_name"), joined_text(_key_of(name), df.schema, empty_null=True).alias("row_text"),
+            F.col("_depth").cast("int").alias("depth"), F.lit("cascade").alias("effect")))
     for name, df in blockers.items():
         parts.append(df.select(
-            F.lit(name).alias("table_name"), joined_text(_key_of(name), df.schema).alias("row_text"),
-            F.lit(None).cast("int").alias("depth"), F.lit("blocker").alias("effect")).distinct())
+            F.lit(name).alias("table_name"), joined_text(_key_of(name), df.schema, empty_null=True).alias("row_text"),
+            F.lit(None).cast("int").alias("depth"), F.lit("blocker").alias("effect")))
     return union_all(parts)
 
 
@@ -195,7 +195,7 @@ def rekey_airports(spark: SparkSession, base: str, mapping=DEFAULT_AIRPORT_CODES
 
 def _write_key_check(spark, paths: dict[str, str], target: str) -> None:
     found = union_all([key_violations(spark.read.parquet(p), n, _key_of(n)) for n, p in paths.items()])
-    sinks.replace_table(found, f"{target.rstrip('/')}/key_check")
+    sinks.replace_table(found, table_path(target, "key_check"))
 
 
 def rekey_aircraft(spark: SparkSession, base: str, mapping=DEFAULT_REGISTRATIONS, target: str | None = None) -> DataFrame:

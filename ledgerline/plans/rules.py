@@ -132,7 +132,11 @@ def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-0
 def table_violations(spark: SparkSession, base: str, name: str, as_of: str = "2026-01-01",
                      raw: dict[str, DataFrame] | None = None) -> DataFrame:
     """Distinct rows of ``name`` breaking each rule: the table's columns plus ``kind`` and ``rule``."""
-    flagged, rules = flagged_rows(spark, base, name, as_of, raw)
+    return broken_rules(*flagged_rows(spark, base, name, as_of, raw))
+
+
+def broken_rules(flagged: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """One row per flagged row and rule it breaks, with the rule's ``kind`` and ``rule``."""
     cols = [c for c in flagged.columns if not c.startswith("_f")]
     tags = F.array(*[F.when(F.col(c), F.struct(F.lit(k).alias("kind"), F.lit(r).alias("rule"))) for k, r, c in rules])
     return (flagged.select(*cols, F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("_t"))

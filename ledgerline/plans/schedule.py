@@ -9,7 +9,7 @@ from ledgerline.operators.expand import SCHEDULE_COLUMNS, expand_routes, seat_ma
 from ledgerline.operators.overlaps import overlapping_pairs
 from ledgerline.operators.ranking import rank_within
 from ledgerline.sources import sinks
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_path
 
 FLIGHT_KEY = ["flight_number", "departure_time"]
 
@@ -22,7 +22,7 @@ def build_seat_configurations(spark: SparkSession, base: str, target: str | None
     """
     seats = seat_map(read_table(spark, base, "aircrafts"))
     if target is not None:
-        path = f"{target.rstrip('/')}/seat_configurations"
+        path = table_path(target, "seat_configurations")
         sinks.replace_table(seats, path)
         return spark.read.parquet(path)
     return seats
@@ -43,9 +43,8 @@ def build_flight_schedule(spark: SparkSession, base: str, target: str | None = N
     """
     flights = expand_routes(read_table(spark, base, "routes"))
     if target is not None:
-        root = target.rstrip("/")
-        sinks.append_missing(flights, f"{root}/flightschedule", SCHEDULE_COLUMNS)
-        sinks.replace_table(schedule_findings(flights), f"{root}/schedule_findings")
+        sinks.append_missing(flights, table_path(target, "flightschedule"), SCHEDULE_COLUMNS)
+        sinks.replace_table(schedule_findings(flights), table_path(target, "schedule_findings"))
     return flights
 
 
@@ -73,10 +72,9 @@ def merge_planned_flights(spark: SparkSession, base: str, target: str | None = N
     keys = planned.select(*FLIGHT_KEY).distinct()
     merged = stored.join(keys, FLIGHT_KEY, "left_anti").select(*SCHEDULE_COLUMNS).unionByName(planned)
     if target is not None:
-        root = target.rstrip("/")
-        sinks.replace_table(merged, f"{root}/flightschedule")
-        sinks.replace_table(stored.select(*FLIGHT_KEY).distinct().join(keys, FLIGHT_KEY, "left_semi"), f"{root}/replaced_keys")
-        return spark.read.parquet(f"{root}/flightschedule")
+        sinks.replace_table(merged, table_path(target, "flightschedule"))
+        sinks.replace_table(stored.select(*FLIGHT_KEY).distinct().join(keys, FLIGHT_KEY, "left_semi"), table_path(target, "replaced_keys"))
+        return spark.read.parquet(table_path(target, "flightschedule"))
     return merged
 
 

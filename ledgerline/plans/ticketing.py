@@ -20,7 +20,8 @@ from ledgerline.operators.integrity import scalar
 from ledgerline.operators.ranking import global_row_number, rank_within
 from ledgerline.plans.airline_common import FLIGHT_KEY, flights
 from ledgerline.sources import sinks
-from ledgerline.sources.tables import read_columns, read_table
+from ledgerline.sources.catalog import TABLES
+from ledgerline.sources.tables import read_columns, read_table, table_path
 
 # Booking code layout: letter, digit 1-9, letter, digit 1-9, letter, letter.
 CODE_RADICES = (26, 9, 26, 9, 26, 26)
@@ -48,17 +49,19 @@ def _code_text(index) -> F.Column:
     return F.concat(*reversed(chars))
 
 
-def bookings_for(flight_rows: DataFrame, seed: int = 7) -> DataFrame:
+def bookings_for(flight_rows: DataFrame, seed: int = 7, used: int = 0) -> DataFrame:
     """One booking per distinct (flight_number, departure_time) of ``flight_rows``.
 
     Codes come from a one-to-one affine map of the flight's row number onto
-    the code space, so they never collide while the flights fit in it.
+    the code space, so they never collide while the flights fit in it. The
+    first ``used`` codes are passed over.
     """
     keys = flight_rows.select(*FLIGHT_KEY).distinct()
     numbered = global_row_number(keys, [F.col("flight_number").asc_nulls_first(), F.col("departure_time").asc_nulls_first()], "_n")
     a, b = _affine(seed)
-    index = F.pmod(F.lit(a).cast("long") * (F.col("_n") - 1) + F.lit(b), F.lit(CODE_SPACE))
-    checked = F.when(F.col("_n") > CODE_SPACE, F.raise_error(F.lit("more flights than booking codes"))).otherwise(index)
+    n = F.col("_n") + F.lit(used)
+    index = F.pmod(F.lit(a).cast("long") * (n - 1) + F.lit(b), F.lit(CODE_SPACE))
+    checked = F.when(n > CODE_SPACE, F.raise_error(F.lit("more flights than booking codes"))).otherwise(index)
     days = int_draw(seed, "booking_lead_days", 1, 60, "flight_number", "departure_time")
     return numbered.select(
         _code_text(checked.cast("long")).alias("booking_reference"),
@@ -70,12 +73,22 @@ def bookings_for(flight_rows: DataFrame, seed: int = 7) -> DataFrame:
 def generate_bookings(spark: SparkSession, base: str, seed: int = 7, target: str | None = None) -> DataFrame:
     """One booking per scheduled flight with a unique code, booked 1 to 60 days before departure.
 
-    With ``target``, the bookings are appended to ``target/reservations``.
+    With ``target``, the bookings are appended to its reservations table. Flights
+    that have a booking there are left out, and the others get codes after those
+    in use, so a run after new flights were added books just these.
     """
-    out = bookings_for(flights(spark, base), seed)
-    if target is not None:
-        sinks.append_missing(out, f"{target.rstrip('/')}/reservations", ["booking_reference"])
-    return out
+    rows = flights(spark, base)
+    if target is None:
+        return bookings_for(rows, seed)
+    path = table_path(target, "reservations")
+    booked = sinks.stored_table(spark, path, TABLES["reservations"].schema)
+    new = rows.join(booked.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, "left_anti")
+    out = bookings_for(new, seed, used=booked.count())
+    if not out.join(booked, "booking_reference", "left_semi").isEmpty():
+        raise ValueError("the stored bookings have codes of another seed")
+    out.write.mode("append").parquet(path)
+    stored = sinks.stored_table(spark, path, booked.schema)
+    return stored.join(rows.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, "left_semi").select(*booked.columns)
 
 
 def _distinct_people(people: DataFrame) -> DataFrame:
@@ -195,7 +208,7 @@ def assign_seats_round_robin(spark: SparkSession, base: str, seed: int = 7, targ
                       flights(spark, base), seat_map(read_table(spark, base, "aircrafts")),
                       read_table(spark, base, "reservation_passengers"), seed)
     if target is not None:
-        sinks.append_missing(out, f"{target.rstrip('/')}/reservation_passengers", TICKET_KEY)
+        sinks.append_missing(out, table_path(target, "reservation_passengers"), TICKET_KEY)
     return out
 
 
@@ -208,10 +221,9 @@ def assign_seats_by_tier(spark: SparkSession, base: str, share: float = 0.2, tar
     out = by_tier(read_columns(spark, base, "reservations", ["booking_reference", *FLIGHT_KEY]), _passenger_keys(spark, base),
                   flights(spark, base), seat_map(read_table(spark, base, "aircrafts")), share)
     if target is not None:
-        root = target.rstrip("/")
-        written = f"{root}/reservation_passengers"
+        written = table_path(target, "reservation_passengers")
         sinks.append_missing(out, written, TICKET_KEY)
-        sinks.replace_table(unseated(out), f"{root}/unseated_tickets")
+        sinks.replace_table(unseated(out), table_path(target, "unseated_tickets"))
     return out
 
 

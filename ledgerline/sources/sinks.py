@@ -7,7 +7,11 @@ Spark jobs with the output committer's all-or-nothing file commit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerline.sources.tables import table_path
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -15,16 +19,21 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Add the rows of ``df`` to the table at ``path``."""
-    df.write.mode("append").parquet(path)
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, empty if nothing is stored there. Any other failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_versions(frames: dict[str, DataFrame], target: str) -> dict[str, str]:
-    """Write several tables as ``target/<name>``; returns the written paths."""
+    """Write several tables below ``target``, where jobs can read them as their base; returns the paths."""
     paths = {}
     for name, df in frames.items():
-        path = f"{target.rstrip('/')}/{name}"
+        path = table_path(target, name)
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
@@ -36,13 +45,7 @@ def append_missing(df: DataFrame, path: str, key: list[str]) -> None:
     Re-running a job after a failure, or running it twice, stores nothing
     twice; rows of ``df`` that repeat a key among themselves are all kept.
     """
-    spark = df.sparkSession
-    try:
-        stored = spark.read.schema(df.schema).parquet(path).select(*key).distinct()
-        stored.limit(1).collect()
-    except Exception:
-        df.write.mode("append").parquet(path)
-        return
+    stored = stored_table(df.sparkSession, path, df.schema).select(*key).distinct()
     cond = None
     for c in key:
         e = df[c].eqNullSafe(stored[c])

@@ -8,29 +8,19 @@ from ledgerline.sources.catalog import KEY_COPIES, TABLES
 
 
 def table_path(base: str, name: str) -> str:
+    """Where the table ``name`` of the folder ``base`` lies, for reading and writing alike."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Session setting: "true" when the tables hold no exact repeated rows (for
-# example the clean tables the load jobs write), so reads skip that shuffle.
-DISTINCT_TABLES_CONF = "ledgerline.tables.distinct"
-
-
 def read_table(spark: SparkSession, base: str, name: str, distinct: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
     ``distinct`` removes exact repeated rows, which is how every report treats
     the stored tables; integrity counts read with ``distinct=False`` because a
-    repeated row is itself a finding. Tables declared distinct through the
-    session setting ``ledgerline.tables.distinct`` are read as they are.
+    repeated row is itself a finding.
     """
     df = spark.read.schema(TABLES[name].schema).parquet(table_path(base, name))
-    declared = spark.conf.get(DISTINCT_TABLES_CONF, "false").lower() == "true"
-    return df.distinct() if distinct and not declared else df
-
-
-def read_tables(spark: SparkSession, base: str, names, distinct: bool = True) -> dict[str, DataFrame]:
-    return {n: read_table(spark, base, n, distinct) for n in names}
+    return df.distinct() if distinct else df
 
 
 def read_columns(spark: SparkSession, base: str, name: str, cols: list[str]) -> DataFrame:

@@ -116,7 +116,7 @@ def test_unused_treatment_delete_cascades_and_is_written(spark, dental_dir, tmp_
              for r in maintenance.delete_treatments(spark, dental_dir, doomed=["Unused"], target=target).collect()}
     assert found == {("cascade", "treatments", "Unused"), ("cascade", "dentist_specialties", "LIC1|Unused"),
                      ("cascade", "appointment_treatments", "1|Unused|LIC1")}
-    left = {tuple(r) for r in spark.read.parquet(os.path.join(target, "dentist_specialties")).collect()}
+    left = {tuple(r) for r in spark.read.parquet(os.path.join(target, "dentist_specialties.parquet")).collect()}
     assert left == {("LIC1", "Clean"), ("LIC2", "Clean")}
 
 
@@ -131,8 +131,8 @@ def test_batch_with_one_bad_row_is_not_stored(spark, dental_dir, tmp_path):
     target = str(tmp_path / "batch")
     rules = {r["rule"] for r in loads.record_treatment_lines(spark, dental_dir, target=target).collect()}
     assert rules == {"positive_count"}
-    assert not os.path.exists(os.path.join(target, "appointment_treatments"))
-    assert os.path.exists(os.path.join(target, "violations"))
+    assert not os.path.exists(os.path.join(target, "appointment_treatments.parquet"))
+    assert os.path.exists(os.path.join(target, "violations.parquet"))
 
 
 def test_new_ids_start_above_the_highest(spark, tmp_path):
@@ -157,8 +157,8 @@ def test_loads_split_rows_into_clean_and_quarantined(spark, dental_dir, tmp_path
     lines = summary["appointment_treatments"]
     assert lines["clean_rows"] + lines["quarantined_rows"] == lines["distinct_rows"]
     assert not lines["passes"]
-    assert not os.path.exists(os.path.join(target, "clean", "appointment_treatments"))
-    assert os.path.exists(os.path.join(target, "clean", "dentists"))
+    assert not os.path.exists(os.path.join(target, "clean", "appointment_treatments.parquet"))
+    assert os.path.exists(os.path.join(target, "clean", "dentists.parquet"))
 
 
 def test_targets_hold_tables_and_findings(spark, small_dir, tmp_path):
@@ -166,15 +166,15 @@ def test_targets_hold_tables_and_findings(spark, small_dir, tmp_path):
 
     root = str(tmp_path / "build")
     planned = schedule.build_flight_schedule(spark, small_dir, target=root).count()
-    assert spark.read.parquet(os.path.join(root, "flightschedule")).count() == planned
-    assert os.path.exists(os.path.join(root, "schedule_findings"))
+    assert spark.read.parquet(os.path.join(root, "flightschedule.parquet")).count() == planned
+    assert os.path.exists(os.path.join(root, "schedule_findings.parquet"))
     tickets = ticketing.assign_seats_by_tier(spark, small_dir, target=root)
-    stored = spark.read.parquet(os.path.join(root, "reservation_passengers"))
+    stored = spark.read.parquet(os.path.join(root, "reservation_passengers.parquet"))
     assert stored.count() == tickets.count()
-    unseated = spark.read.parquet(os.path.join(root, "unseated_tickets"))
+    unseated = spark.read.parquet(os.path.join(root, "unseated_tickets.parquet"))
     assert unseated.count() == stored.where("seat_number IS NULL").count()
     checks.conform_airline_types(spark, small_dir, target=root)
-    quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
+    quarantined = spark.read.parquet(os.path.join(root, "quarantine.parquet"))
     total = sum(r["violations"] for r in checks.conform_airline_types(spark, small_dir).collect())
     assert quarantined.count() == total
 
@@ -185,10 +185,10 @@ def test_running_an_append_twice_stores_rows_once(spark, small_dir, tmp_path):
     root = str(tmp_path / "twice")
     first = schedule.build_flight_schedule(spark, small_dir, target=root).count()
     schedule.build_flight_schedule(spark, small_dir, target=root)
-    assert spark.read.parquet(os.path.join(root, "flightschedule")).count() == first
+    assert spark.read.parquet(os.path.join(root, "flightschedule.parquet")).count() == first
     n = ticketing.generate_bookings(spark, small_dir, target=root).count()
     ticketing.generate_bookings(spark, small_dir, target=root)
-    assert spark.read.parquet(os.path.join(root, "reservations")).count() == n
+    assert spark.read.parquet(os.path.join(root, "reservations.parquet")).count() == n
 
 
 def test_busy_minutes_merge_overlaps_across_buckets(spark, tmp_path):

@@ -132,8 +132,8 @@ def test_cascaded_delete_leaves_no_orphans(spark, odd_dir, tmp_path):
     blocked = report.where("effect = 'blocker'").count() > 0
     assert os.path.exists(target) != blocked
     if not blocked:
-        specs = spark.read.parquet(os.path.join(target, "dentist_specialties"))
-        lines = spark.read.parquet(os.path.join(target, "appointment_treatments"))
+        specs = spark.read.parquet(os.path.join(target, "dentist_specialties.parquet"))
+        lines = spark.read.parquet(os.path.join(target, "appointment_treatments.parquet"))
         assert specs.where(F.col("treatment_name").isin(unused)).count() == 0
         assert lines.join(specs, ["dentist_license", "treatment_name"], "left_anti").join(
             read_table(spark, odd_dir, "appointment_treatments").select("dentist_license", "treatment_name").distinct()

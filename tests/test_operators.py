@@ -41,9 +41,14 @@ def test_overlap_counts_equal_brute_force(spark, rows):
     df = spark.createDataFrame(data, "rid int, k string, _lo long, _hi long")
     got = sorted((r["rid"], r["overlaps"]) for r in overlap_counts(df, "k", ["rid"], bucket_micros=7).collect())
     assert got == _brute_counts(rows)
-    # Busy keys split into finer buckets give the same counts.
-    fine = overlap_counts(df, "k", ["rid"], bucket_micros=16, per_bucket=2, finest_micros=1).collect()
-    assert sorted((r["rid"], r["overlaps"]) for r in fine) == _brute_counts(rows)
+
+
+def test_overlaps_of_many_periods_with_open_bounds_on_one_key(spark):
+    rows = [("k", None, i) for i in range(1, 301)] + [("k", i, None) for i in range(300)]
+    data = [(i, k, LOW if lo is None else lo, HIGH if hi is None else hi) for i, (k, lo, hi) in enumerate(rows)]
+    df = spark.createDataFrame(data, "rid int, k string, _lo long, _hi long")
+    got = sorted((r["rid"], r["overlaps"]) for r in overlap_counts(df, "k", ["rid"], bucket_micros=7).collect())
+    assert got == _brute_counts(rows)
 
 
 @SETTINGS
@@ -52,9 +57,6 @@ def test_overlapping_pairs_equal_brute_force(spark, rows):
     data = [(i, k, lo, lo + d) for i, (k, lo, d) in enumerate(rows)]
     df = spark.createDataFrame(data, "rid int, k string, _lo long, _hi long")
     got = sorted(tuple(sorted((r["a"]["rid"], r["b"]["rid"]))) for r in overlapping_pairs(df, "k", ["rid"], 5).collect())
-    fine = sorted(tuple(sorted((r["a"]["rid"], r["b"]["rid"])))
-                  for r in overlapping_pairs(df, "k", ["rid"], 16, per_bucket=2, finest_micros=1).collect())
-    assert fine == got
     want = sorted((i, j) for i, (k, lo, hi) in enumerate([(x[1], x[2], x[3]) for x in data])
                   for j, (k2, lo2, hi2) in enumerate([(x[1], x[2], x[3]) for x in data])
                   if i < j and k == k2 and lo < hi2 and lo2 < hi)
@@ -176,29 +178,6 @@ def test_narrow_reads_of_copy_tables_keep_one_row_per_key(spark, odd_dir):
     assert "address" not in plan
 
 
-def test_declared_distinct_tables_skip_the_repeat_removal(spark, small_dir, tmp_path):
-    import os
-
-    from ledgerline.plans import airline_reports
-    from ledgerline.sources.catalog import TABLES as ALL
-    from ledgerline.sources.tables import read_table
-    from tests.compare import rows_of_spark
-
-    clean = str(tmp_path / "clean")
-    for name in ALL:
-        read_table(spark, small_dir, name).write.parquet(os.path.join(clean, f"{name}.parquet"))
-    exact = sorted(rows_of_spark(airline_reports.flight_economics(spark, small_dir)), key=repr)
-    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("HashAggregate")
-    more = shuffles(airline_reports.flight_economics(spark, clean))
-    spark.conf.set("ledgerline.tables.distinct", "true")
-    try:
-        df = airline_reports.flight_economics(spark, clean)
-        assert shuffles(df) < more
-        assert sorted(rows_of_spark(df), key=repr) == exact
-    finally:
-        spark.conf.unset("ledgerline.tables.distinct")
-
-
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 80), st.integers(1, 30)), max_size=14))
 def test_covered_length_equals_brute_force_union(spark, rows):
