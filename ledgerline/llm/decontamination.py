@@ -26,6 +26,24 @@ ITEMS_AT_ONCE = 20_000
 ANSWER_WORDS = 4
 
 
+class Directions:
+    """A vector for each hashed term; terms that no item has share one of zeros."""
+
+    def __init__(self, vectors: np.ndarray):
+        used = np.flatnonzero(vectors.any(1))
+        self.places = np.zeros(len(vectors), np.int32)
+        self.places[used] = np.arange(1, len(used) + 1)
+        self.vectors = np.vstack([np.zeros((1, vectors.shape[1]), np.float32), vectors[used]])
+
+    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
+        return self.vectors[self.places[terms]]
+
+
+def _random_directions() -> np.ndarray:
+    """The start of the search, which every task draws alike."""
+    return np.random.Generator(np.random.PCG64(7)).standard_normal((1 << LATENT_BITS, DIRECTIONS), np.float32)
+
+
 def _document_frequencies(docs: DataFrame) -> np.ndarray:
     """How many texts hold each hashed term; the last cell counts the texts."""
 
@@ -60,7 +78,7 @@ def _passages(words: int) -> np.ndarray:
     return np.unique(np.append(np.arange(0, last + 1, STRIDE), last))
 
 
-def _projected(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, directions: np.ndarray) -> np.ndarray:
+def _projected(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, directions: Directions) -> np.ndarray:
     """Latent unit vectors of the passages of ``hashes`` that begin at ``starts``."""
     at = starts[:, None] + np.arange(PASSAGE)
     inside = at < len(hashes)
@@ -70,18 +88,19 @@ def _projected(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, dire
     return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
 
-def latent_directions(items: DataFrame, weights: np.ndarray, rounds: int = 2) -> np.ndarray:
+def latent_directions(items: DataFrame, weights: np.ndarray, rounds: int = 2) -> Directions:
     """Main directions of the items' TF-IDF passages, by randomised subspace iteration.
 
     Each round multiplies the passage matrix and its transpose by the directions
     so far, passage by passage in the tasks that hold them.
     """
     size = 1 << LATENT_BITS
-    directions = np.random.Generator(np.random.PCG64(7)).normal(size=(size, DIRECTIONS)).astype(np.float32)
+    directions = None
     for _ in range(rounds):
 
         def multiply(batches, directions=directions) -> np.ndarray:
             out = np.zeros((size, DIRECTIONS), np.float32)
+            directions = _random_directions() if directions is None else directions
             for batch in batches:
                 for _, data, offsets in text_blocks(batch["text"]):
                     hashes, bounds = word_hashes(data, offsets)
@@ -94,10 +113,11 @@ def latent_directions(items: DataFrame, weights: np.ndarray, rounds: int = 2) ->
 
         product = combine_arrays(items.select("text"), multiply, np.add, size * DIRECTIONS, np.float32).reshape(size, DIRECTIONS)
         used = np.flatnonzero(product.any(1))
-        directions = np.zeros((size, DIRECTIONS), np.float32)
+        vectors = np.zeros((size, DIRECTIONS), np.float32)
         if len(used):
             basis = np.linalg.qr(product[used].astype(np.float64))[0]
-            directions[used, : basis.shape[1]] = basis
+            vectors[used, : basis.shape[1]] = basis
+        directions = Directions(vectors)
     return directions
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.seen import CELL_BITS, count_seen, times_seen
+from ledgerline.llm.seen import CELL_BITS, count_seen
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import mix, shingle_hashes, text_blocks, word_hashes
 
@@ -134,7 +134,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, cell_bits: i
         for batch in batches:
             sizes, names, sets, entries = [], [], [], []
             for shingles in _shingle_sets(batch["text"], words):
-                found = prefixes.entries(shingles, times_seen(seen.value, shingles)) if len(shingles) else None
+                found = prefixes.entries(shingles, seen.value.times(shingles)) if len(shingles) else None
                 sizes.append(len(shingles))
                 names.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 sets.append(None if found is None else shingles.tobytes())
@@ -144,6 +144,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, cell_bits: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_shingles bigint, name binary, shingles binary, entries array<bigint>"
     indexed = stored(docs.select("doc_id", "text").mapInArrow(index, schema), "shingle-sets")
+    seen.destroy()
     sets = indexed.where("shingles is not null").select("name", "shingles")
     entries = indexed.where("entries is not null").select("name", F.explode("entries").alias("entry")).distinct()
     leads = entries.groupBy("entry").agg(F.min("name").alias("lead"), F.max("name").alias("last")).where("lead != last").drop("last")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.seen import CELL_BITS, count_seen, times_seen
+from ledgerline.llm.seen import CELL_BITS, count_seen
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import SPACE, span_hashes, text_blocks
 
@@ -80,7 +80,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
         for batch in batches:
             for start, data, offsets in text_blocks(batch["text"]):
                 found = line_keys(data, offsets, min_chars)
-                often = times_seen(seen.value, found[0]) >= min(min_documents, 3)
+                often = seen.value.times(found[0]) >= min(min_documents, 3)
                 _, document, number, first, last = (x[often] for x in found)
                 raw = data.tobytes().translate(_LOWER)
                 keys = [raw[a:b] for a, b in zip(first.tolist(), last.tolist())]
@@ -89,6 +89,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_chars: int =
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = stored(texts.mapInArrow(suspects, f"doc_id {id_type}, text_id bigint, key binary, line int"), "shared-lines")
+    seen.destroy()
     shared = found.select("key", "doc_id").distinct().groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
     shared = shared.where(F.col("documents") >= min_documents)
     dropped = (

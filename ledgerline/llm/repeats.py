@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.seen import CELL_BITS, count_seen, times_seen
+from ledgerline.llm.seen import CELL_BITS, count_seen
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import span_hashes, text_blocks
 
@@ -104,7 +104,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
         for batch in batches:
             for start, data, offsets in text_blocks(batch["text"]):
                 document, first, count, anchor = _runs(data, offsets, length)
-                often = times_seen(seen.value, anchor) > 1
+                often = seen.value.times(anchor) > 1
                 document, first, count, anchor = document[often], first[often], count[often], anchor[often]
                 end, raw, rows = first + count - 1 + length, data.tobytes(), pa.array(document + start)
                 yield pa.RecordBatch.from_pydict({
@@ -117,6 +117,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     found = stored(texts.mapInArrow(runs, f"doc_id {id_type}, text_id bigint, first int, count int, anchor bigint, run bigint, piece binary"), "passage-runs")
+    seen.destroy()
     kinds = stored(found.groupBy("anchor", "run").agg(F.count("*").alias("times")), "run-kinds")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
 

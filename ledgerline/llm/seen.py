@@ -28,7 +28,26 @@ def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def count_seen(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int = CELL_BITS) -> np.ndarray:
+class Seen:
+    """The filters of one corpus. They travel compressed, as a small corpus leaves most cells empty."""
+
+    def __init__(self, cells: np.ndarray):
+        self.cells = cells
+        self.bits = int(len(cells)).bit_length() + 1
+
+    def __getstate__(self):
+        return len(self.cells), pa.compress(self.cells.tobytes(), codec="zstd", asbytes=True)
+
+    def __setstate__(self, state):
+        self.__init__(np.frombuffer(pa.decompress(state[1], state[0], codec="zstd"), np.uint8))
+
+    def times(self, hashes: np.ndarray) -> np.ndarray:
+        """How often each hash occurs at most: 0, 1, 2, or 3 for three times and more."""
+        cells = _cells(hashes, self.bits)
+        return self.cells[cells >> 2] >> (2 * (cells & 3)).astype(np.uint8) & 3
+
+
+def count_seen(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int = CELL_BITS) -> Seen:
     """The filters over all hashes that ``hashes`` finds in the rows' batches."""
 
     def fill(batches) -> np.ndarray:
@@ -44,10 +63,4 @@ def count_seen(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.n
                     seen[at] += (new - old) << shift
         return seen
 
-    return combine_arrays(rows, fill, lambda a, b: _SUMS[a, b], 1 << bits - 2, np.uint8)
-
-
-def times_seen(seen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """How often each hash occurs at most: 0, 1, 2, or 3 for three times and more."""
-    cells = _cells(hashes, int(len(seen)).bit_length() + 1)
-    return seen[cells >> 2] >> (2 * (cells & 3)).astype(np.uint8) & 3
+    return Seen(combine_arrays(rows, fill, lambda a, b: _SUMS[a, b], 1 << bits - 2, np.uint8))
