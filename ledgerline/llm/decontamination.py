@@ -4,7 +4,7 @@ Passages of the benchmark, weighted by TF-IDF, span a space whose main direction
 a randomised singular value decomposition finds. Passages of documents are laid
 into it, and those close to a benchmark passage are candidates. Each is then
 checked word by word: the longest common subsequence must cover most of the item,
-and the item's most telling words must be there.
+and the words that answer it, those of most weight, must be there too.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ DIRECTIONS = 128
 PASSAGE = 16  # words
 STRIDE = 8
 ITEMS_AT_ONCE = 20_000
-ANSWER_WORDS = 4
+ANSWER_SHARE = 0.6  # of the weight of an item's distinct words
 
 
 class Directions:
@@ -139,8 +139,9 @@ def contaminated(docs: DataFrame, items: DataFrame, min_cosine: float = 0.5, min
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Returns ``doc_id``,
     ``item_id``, ``cosine`` (of the closest passages) and ``covered`` (the share
-    of the item's words found in order), one row for each pair. At least three
-    of the item's four rarest words must be there. Texts without
+    of the item's words found in order), one row for each pair. The words
+    found must carry most of the item's weight, so common words in the right
+    order are not enough. Texts without
     words match nothing. Items are taken 20,000 at a time, which bounds what a
     task holds; every document is compared with all of them.
     """
@@ -162,7 +163,7 @@ def contaminated(docs: DataFrame, items: DataFrame, min_cosine: float = 0.5, min
             {
                 "ids": [r[0] for r in rows],
                 "words": [w.tolist() for w in words],
-                "answers": [set(w[np.argsort(-_weights_of(w, weights), kind="stable")][:ANSWER_WORDS].tolist()) for w in words],
+                "answers": [dict(zip(w.tolist(), _weights_of(w, weights).tolist())) for w in words],
                 "latent": np.concatenate(latent) if latent else np.zeros((0, DIRECTIONS), np.float32),
                 "item": np.repeat(np.arange(len(rows)), [len(x) for x in latent]),
                 "weights": weights,
@@ -186,7 +187,7 @@ def _search(docs: DataFrame, shared, item_type: str, min_cosine: float, min_cove
                     words = given["words"][item]
                     near = hashes[start:end].tolist()
                     answers = given["answers"][item]
-                    if len(answers & set(near)) < min(len(answers), ANSWER_WORDS - 1):
+                    if sum(answers[w] for w in answers.keys() & set(near)) < ANSWER_SHARE * sum(answers.values()):
                         continue
                     covered = common_subsequence(words, near) / len(words)
                     if covered >= min_covered:
