@@ -363,3 +363,34 @@ def route_load_factors(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(~F.col("is_open")).alias("full_flights"),
     )
     return g.withColumn("load_factor", F.col("seats_booked") / F.col("seats_offered"))
+
+
+def fare_revenue_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Flights and ticket revenue per UTC departure month and cabin class, to track seasonality."""
+    by_class = F.explode(F.array(
+        F.struct(F.lit("First").alias("service_class"), F.col("first_class_revenue").alias("revenue")),
+        F.struct(F.lit("Business").alias("service_class"), F.col("business_class_revenue").alias("revenue")),
+    ))
+    rows = flight_economics(spark, base).select(utc_month("departure_time").alias("month"), by_class.alias("_c"))
+    return rows.groupBy("month", F.col("_c.service_class").alias("service_class")).agg(
+        F.count("*").alias("flights"), F.sum("_c.revenue").cast(TOTAL_MONEY).alias("revenue")
+    )
+
+
+def aircraft_turnaround_gaps(spark: SparkSession, base: str, minimum: int = 45) -> DataFrame:
+    """Ground time between an aircraft's consecutive flights; ``is_short`` marks turns below ``minimum`` minutes.
+
+    A flight stored several times lands at the latest of its arrival times. Flights
+    that land before they leave are left out.
+    """
+    flown = read_table(spark, base, "flightschedule", distinct=False).where("departure_time < arrival_time")
+    flown = flown.groupBy("aircraft_registration", *FLIGHT_KEY).agg(F.max("arrival_time").alias("arrival_time"))
+    order = Window.partitionBy("aircraft_registration").orderBy("departure_time", "flight_number")
+    ground = (instant_micros("next_departure_time") - instant_micros("arrival_time")) / F.lit(60e6)
+    return (
+        flown.withColumn("next_flight_number", F.lead("flight_number").over(order))
+        .withColumn("next_departure_time", F.lead("departure_time").over(order))
+        .where(F.col("next_departure_time").isNotNull())
+        .select("aircraft_registration", *FLIGHT_KEY, "arrival_time", "next_flight_number", "next_departure_time",
+                ground.alias("ground_minutes"), (ground < minimum).alias("is_short"))
+    )

@@ -75,6 +75,7 @@ JOBS = {
     "stream_appointment_conflicts": streams.stream_appointment_conflicts,
     "checkin_rate_by_reminder": dental.checkin_rate_by_reminder,
     "route_load_factors": airline_reports.route_load_factors,
+    "aircraft_turnaround_gaps": airline_reports.aircraft_turnaround_gaps,
 }
 
 

@@ -73,3 +73,8 @@ def test_manifest_lists_each_ticket_with_its_passenger_and_flight(spark, airline
     assert {p for p in rows if p} >= {"111", "222", "333"}
     assert rows["111"]["booking_reference"] == "BK1" and rows["111"]["flight_number"] == "F1"
     assert rows["111"]["seat_number"] == "1A"
+
+
+def test_monthly_fares_add_up_to_the_flights_revenue(spark, airline_dir):
+    got = {(r["month"], r["service_class"]): (r["flights"], r["revenue"]) for r in airline_reports.fare_revenue_by_month(spark, airline_dir).collect()}
+    assert got == {("2026-05", "First"): (2, Decimal("200.00")), ("2026-05", "Business"): (2, Decimal("50.00"))}
