@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.seen import CELL_BITS, count_seen
 from ledgerline.llm.storage import stored
-from ledgerline.llm.words import span_hashes, text_blocks
+from ledgerline.llm.words import mix, span_hashes, text_blocks
 
 
 def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -58,7 +58,8 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     change[1:-1] = (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1])
     edges = np.flatnonzero(change)
     first, count = edges[:-1][inside[edges[:-1]]], np.diff(edges)[inside[edges[:-1]]]
-    return np.searchsorted(offsets, first, "right") - 1, first, count, hashes[anchor[first]]
+    # Anchors have the least hashes of all, so these are spread anew over the filters' cells.
+    return np.searchsorted(offsets, first, "right") - 1, first, count, mix(hashes[anchor[first]])
 
 
 def _cut(length: int):
