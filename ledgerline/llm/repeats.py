@@ -8,7 +8,8 @@ have equal anchors. Neighbouring passages mostly share an anchor and form a run.
 - Runs whose anchor occurs once are left out; filters of fixed size tell which.
 - Runs that are equal as a whole repeat as a whole, so copies of documents cost
   a row for each run, not for each byte.
-- Only where one anchor has different runs are single passages compared.
+- Only where one anchor has different runs are single passages compared, and those
+  of one copy of each run only. A text is read again for that, not stored or sent.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
         for _, data, offsets in text_blocks(batch["text"]):
             yield _runs(data, offsets, length)[3]
 
-    seen = docs.sparkSession.sparkContext.broadcast(count_seen(docs.select("text"), anchors, cell_bits))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    seen = broadcast(count_seen(docs.select("text"), anchors, cell_bits))
 
     def runs(batches):
         for batch in batches:
@@ -107,44 +109,52 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
                 document, first, count, anchor = _runs(data, offsets, length)
                 often = seen.value.times(anchor) > 1
                 document, first, count, anchor = document[often], first[often], count[often], anchor[often]
-                end, raw, rows = first + count - 1 + length, data.tobytes(), pa.array(document + start)
+                rows = pa.array(document + start)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(rows), "text_id": batch["text_id"].take(rows),
-                    "first": pa.array(first - offsets[document], pa.int32()), "count": pa.array(count, pa.int32()),
-                    "anchor": pa.array(anchor.view(np.int64)), "run": pa.array(span_hashes(data, first, end).view(np.int64)),
-                    "piece": pa.array([raw[a:b] for a, b in zip(first.tolist(), end.tolist())], pa.binary()),
+                    "first": pa.array(first - offsets[document], pa.int32()), "count": pa.array(count, pa.int32()), "anchor": pa.array(anchor.view(np.int64)),
+                    "run": pa.array(span_hashes(data, first, first + count - 1 + length).view(np.int64)),
                 })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    found = stored(texts.mapInArrow(runs, f"doc_id {id_type}, text_id bigint, first int, count int, anchor bigint, run bigint, piece binary"), "passage-runs")
+    text_id = F.xxhash64("doc_id", "text")
+    texts = docs.select("doc_id", "text", text_id.alias("text_id"))
+    found = stored(texts.mapInArrow(runs, f"doc_id {id_type}, text_id bigint, first int, count int, anchor bigint, run bigint"), "passage-runs")
     seen.destroy()
-    kinds = stored(found.groupBy("anchor", "run").agg(F.count("*").alias("times")), "run-kinds")
+    # A place is named by its text and, in the upper bits that choose a filter's cell, where the run starts.
+    place = F.col("text_id").bitwiseXOR(F.shiftleft(F.col("first").cast("long"), 40))
+    kinds = stored(found.groupBy("anchor", "run").agg(F.count("*").alias("times"), F.min(place).alias("place")), "run-kinds")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    compared = stored(kinds.join(mixed, "anchor", "left_semi").select("run", "times", "place"), "compared-runs")
+    chosen = broadcast(count_seen(compared.select("place"), lambda batch: [batch["place"].to_numpy().view(np.uint64)], cell_bits))
 
     def passages(batches):
         for batch in batches:
-            for start, data, offsets in text_blocks(batch["piece"]):
-                hashes = _string_hashes(data, length)
-                counts = np.diff(offsets) - length + 1
-                rows = np.repeat(np.arange(len(counts)), counts)
-                at = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-                yield pa.RecordBatch.from_pydict({"run": batch["run"].take(pa.array(rows + start)), "at": pa.array(at, pa.int32()), "passage": pa.array(hashes[offsets[rows] + at].view(np.int64))})
+            for start, data, offsets in text_blocks(batch["text"]):
+                document, first, count, _ = _runs(data, offsets, length)
+                place = batch["text_id"].to_numpy()[document + start] ^ (first - offsets[document] << 40)
+                one = chosen.value.times(place.view(np.uint64)) > 0
+                first, count = first[one], count[one]
+                at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                run = span_hashes(data, first, first + count - 1 + length)
+                passage = _string_hashes(data, length)[np.repeat(first, count) + at]
+                yield pa.RecordBatch.from_pydict({"run": pa.array(np.repeat(run, count).view(np.int64)), "at": pa.array(at, pa.int32()), "passage": pa.array(passage.view(np.int64))})
 
     # Runs that repeat as a whole take part too: a passage of another run may be one of theirs.
-    compared = found.join(mixed, "anchor", "left_semi").select("run", "piece").dropDuplicates(["run"])
-    single = stored(compared.mapInArrow(passages, "run bigint, at int, passage bigint"), "passages")
-    again = single.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
-    parts = single.join(again, "passage", "left_semi").groupBy("run").agg(F.collect_set("at").alias("at"))
+    # If the filter lets a second copy of a run through, its passages do occur twice.
+    single = texts.select("text_id", "text").mapInArrow(passages, "run bigint, at int, passage bigint")
+    single = single.groupBy("passage").agg(F.count("*").alias("times"), F.min("run").alias("run"), F.min("at").alias("at")).where("times = 1")
+    single = single.groupBy("run").agg(F.collect_set("at").alias("single"))
 
-    once = kinds.where("times = 1").select("run").join(parts, "run")
-    whole = kinds.where("times > 1").select("run", F.lit(None).cast("array<int>").alias("at"))
+    once = compared.where("times = 1").select("run").join(single, "run", "left").select("run", F.coalesce("single", F.array().cast("array<int>")).alias("single"))
+    whole = kinds.where("times > 1").select("run", F.lit(None).cast("array<int>").alias("single"))
     places = found.select("doc_id", "text_id", "first", "count", "run").join(once.union(whole), "run")
+    places = places.withColumn("at", F.array_except(F.sequence(F.lit(0), F.col("count") - 1), "single")).where("at is null or size(at) > 0")
     starts = F.when(F.col("at").isNull(), F.array("first")).otherwise(F.transform("at", lambda i: i + F.col("first")))
     ends = F.when(F.col("at").isNull(), F.array(F.col("first") + F.col("count"))).otherwise(F.transform("at", lambda i: i + F.col("first") + 1))
     places = places.select(F.col("doc_id").alias("__doc_id"), F.col("text_id").alias("__text_id"), starts.alias("starts"), ends.alias("ends"))
     places = places.groupBy("__doc_id", "__text_id").agg(F.flatten(F.collect_list("starts")).alias("__starts"), F.flatten(F.collect_list("ends")).alias("__ends"))
-    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.xxhash64("text") == F.col("__text_id"))
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (text_id == F.col("__text_id"))
     new = ("kept", "n_removed", "n_spans")
     cut = docs.drop(*new).join(places, same, "left").withColumn("__cut", _cut(length)("text", "__starts", "__ends"))
     return cut.select("*", *[F.col(f"__cut.{c}").alias(c) for c in new]).drop("__doc_id", "__text_id", "__starts", "__ends", "__cut")
