@@ -63,6 +63,10 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     return np.searchsorted(offsets, first, "right") - 1, first, count, mix(hashes[anchor[first]])
 
 
+def _hashes(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
 def _cut(length: int):
     def cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
         kept, removed, spans = [], [], []
@@ -124,16 +128,18 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     # A place is named by its text and, in the upper bits that choose a filter's cell, where the run starts.
     place = F.col("text_id").bitwiseXOR(F.shiftleft(F.col("first").cast("long"), 40))
     kinds = stored(found.groupBy("anchor", "run").agg(F.count("*").alias("times"), F.min(place).alias("place")), "run-kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    compared = stored(kinds.join(mixed, "anchor", "left_semi").select("run", "times", "place"), "compared-runs")
-    chosen = broadcast(count_seen(compared.select("place"), lambda batch: [batch["place"].to_numpy().view(np.uint64)], cell_bits))
+    # One anchor can have a large share of all runs, so a filter tells where runs differ, not a join.
+    mixed = broadcast(count_seen(kinds.select("anchor"), lambda batch: [_hashes(batch["anchor"])], cell_bits))
+    differs = F.arrow_udf(lambda anchors: pa.array(mixed.value.times(_hashes(anchors)) > 1), "boolean")
+    compared = stored(kinds.where(differs("anchor")).select("run", "times", "place"), "compared-runs")
+    chosen = broadcast(count_seen(compared.select("place"), lambda batch: [_hashes(batch["place"])], cell_bits))
 
     def passages(batches):
         for batch in batches:
             for start, data, offsets in text_blocks(batch["text"]):
                 document, first, count, _ = _runs(data, offsets, length)
-                place = batch["text_id"].to_numpy()[document + start] ^ (first - offsets[document] << 40)
-                one = chosen.value.times(place.view(np.uint64)) > 0
+                place = _hashes(batch["text_id"])[document + start] ^ (first - offsets[document] << 40).view(np.uint64)
+                one = chosen.value.times(place) > 0
                 first, count = first[one], count[one]
                 at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 run = span_hashes(data, first, first + count - 1 + length)
