@@ -8,8 +8,13 @@ have equal anchors. Neighbouring passages mostly share an anchor and form a run.
 - Runs whose anchor occurs once are left out; filters of fixed size tell which.
 - Runs that are equal as a whole repeat as a whole, so copies of documents cost
   a row for each run, not for each byte.
-- Only where one anchor has different runs are single passages compared, and those
-  of one copy of each run only. A text is read again for that, not stored or sent.
+- Runs that differ but have one anchor are compared in blocks of a few neighbouring
+  passages. If no other run has the bytes that all passages of a block share, none
+  of them repeats; if another has all bytes of the block, each of them does.
+- Only the passages of the blocks between those cases are compared one by one.
+
+Of equal runs and blocks, one copy takes part in the next step. Texts are read again
+for each step, not stored or sent.
 """
 
 from __future__ import annotations
@@ -33,14 +38,14 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
-    """(document, first passage, number of passages, anchor hash) of each run in a block of texts."""
+    """(document, first passage, number of passages, distance from there to the anchor, anchor hash) of each run."""
     half = length // 2
     width = length - half + 1  # half-length strings in a passage
     hashes = _string_hashes(data, half)
     passages = len(hashes) - width + 1
     none = np.zeros(0, np.int64)
     if passages <= 0:
-        return none, none, none, np.zeros(0, np.uint64)
+        return none, none, none, none, np.zeros(0, np.uint64)
     # The least hash of each window, the leftmost of equal ones: minima from both ends of blocks of its width.
     keys = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes)).astype(np.uint64)
     padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max)
@@ -60,7 +65,14 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     edges = np.flatnonzero(change)
     first, count = edges[:-1][inside[edges[:-1]]], np.diff(edges)[inside[edges[:-1]]]
     # Anchors have the least hashes of all, so these are spread anew over the filters' cells.
-    return np.searchsorted(offsets, first, "right") - 1, first, count, mix(hashes[anchor[first]])
+    return np.searchsorted(offsets, first, "right") - 1, first, count, anchor[first] - first, mix(hashes[anchor[first]])
+
+
+def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, number) for every number from ``low`` to ``high`` of each row."""
+    count = high - low + 1
+    row = np.repeat(np.arange(len(count)), count)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + low[row]
 
 
 def _hashes(column: pa.Array) -> np.ndarray:
@@ -102,7 +114,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
 
     def anchors(batch):
         for _, data, offsets in text_blocks(batch["text"]):
-            yield _runs(data, offsets, length)[3]
+            yield _runs(data, offsets, length)[4]
 
     broadcast = docs.sparkSession.sparkContext.broadcast
     seen = broadcast(count_seen(docs.select("text"), anchors, cell_bits))
@@ -110,20 +122,20 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     def runs(batches):
         for batch in batches:
             for start, data, offsets in text_blocks(batch["text"]):
-                document, first, count, anchor = _runs(data, offsets, length)
-                often = seen.value.times(anchor) > 1
-                document, first, count, anchor = document[often], first[often], count[often], anchor[often]
+                found = _runs(data, offsets, length)
+                often = seen.value.times(found[4]) > 1
+                document, first, count, back, anchor = (x[often] for x in found)
                 rows = pa.array(document + start)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(rows), "text_id": batch["text_id"].take(rows),
-                    "first": pa.array(first - offsets[document], pa.int32()), "count": pa.array(count, pa.int32()), "anchor": pa.array(anchor.view(np.int64)),
+                    "first": pa.array(first - offsets[document], pa.int32()), "count": pa.array(count, pa.int32()), "back": pa.array(back, pa.int32()), "anchor": pa.array(anchor.view(np.int64)),
                     "run": pa.array(span_hashes(data, first, first + count - 1 + length).view(np.int64)),
                 })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     text_id = F.xxhash64("doc_id", "text")
     texts = docs.select("doc_id", "text", text_id.alias("text_id"))
-    found = stored(texts.mapInArrow(runs, f"doc_id {id_type}, text_id bigint, first int, count int, anchor bigint, run bigint"), "passage-runs")
+    found = stored(texts.mapInArrow(runs, f"doc_id {id_type}, text_id bigint, first int, count int, back int, anchor bigint, run bigint"), "passage-runs")
     seen.destroy()
     # A place is named by its text and, in the upper bits that choose a filter's cell, where the run starts.
     place = F.col("text_id").bitwiseXOR(F.shiftleft(F.col("first").cast("long"), 40))
@@ -134,28 +146,60 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     compared = stored(kinds.where(differs("anchor")).select("run", "times", "place"), "compared-runs")
     chosen = broadcast(count_seen(compared.select("place"), lambda batch: [_hashes(batch["place"])], cell_bits))
 
-    def passages(batches):
+    step = max(length // 50, 1)  # passages in a block
+
+    def compared_runs(batches):
+        """(bytes, offsets, document, first passage, least and greatest distance to the anchor, run hash) for each block of texts."""
         for batch in batches:
             for start, data, offsets in text_blocks(batch["text"]):
-                document, first, count, _ = _runs(data, offsets, length)
+                document, first, count, back, _ = _runs(data, offsets, length)
                 place = _hashes(batch["text_id"])[document + start] ^ (first - offsets[document] << 40).view(np.uint64)
                 one = chosen.value.times(place) > 0
-                first, count = first[one], count[one]
-                at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                run = span_hashes(data, first, first + count - 1 + length)
-                passage = _string_hashes(data, length)[np.repeat(first, count) + at]
-                yield pa.RecordBatch.from_pydict({"run": pa.array(np.repeat(run, count).view(np.int64)), "at": pa.array(at, pa.int32()), "passage": pa.array(passage.view(np.int64))})
+                document, first, count, back = document[one], first[one], count[one], back[one]
+                yield data, offsets, document, first, back - count + 1, back, span_hashes(data, first, first + count - 1 + length)
+
+    def blocks(batches):
+        for data, offsets, document, first, low, high, run in compared_runs(batches):
+            row, block = _spread(low // step, high // step)
+            anchor, last = (first + high)[row], (first + high)[row] - block * step
+            begin = np.maximum(last - step + 1, offsets[document[row]])
+            core = mix(span_hashes(data, last, last - step + 1 + length) + block.astype(np.uint64))
+            whole = mix(span_hashes(data, begin, np.minimum(last + length, offsets[document[row] + 1])) + (anchor - begin).astype(np.uint64))
+            yield pa.RecordBatch.from_pydict({"run": pa.array(run[row].view(np.int64)), "block": pa.array(block, pa.int32()), "core": pa.array(core.view(np.int64)), "whole": pa.array(whole.view(np.int64))})
 
     # Runs that repeat as a whole take part too: a passage of another run may be one of theirs.
-    # If the filter lets a second copy of a run through, its passages do occur twice.
-    single = texts.select("text_id", "text").mapInArrow(passages, "run bigint, at int, passage bigint")
-    single = single.groupBy("passage").agg(F.count("*").alias("times"), F.min("run").alias("run"), F.min("at").alias("at")).where("times = 1")
-    single = single.groupBy("run").agg(F.collect_set("at").alias("single"))
+    # If a filter lets a second copy of a run through, its passages do occur twice.
+    texts = texts.select("text_id", "text")
+    parts = texts.mapInArrow(blocks, "run bigint, block int, core bigint, whole bigint").groupBy("core", "whole")
+    parts = stored(parts.agg(F.count("*").alias("times"), F.min("run").alias("run"), F.min("block").alias("block")), "passage-blocks")
+    split = broadcast(count_seen(parts.select("core"), lambda batch: [_hashes(batch["core"])], cell_bits))
+    between = F.arrow_udf(lambda cores: pa.array(split.value.times(_hashes(cores)) > 1), "boolean")("core")
+    block_place = F.col("run").bitwiseXOR(F.shiftleft(F.col("block").cast("long"), 58))
+    open_blocks = broadcast(count_seen(parts.where(between).select(block_place.alias("place")), lambda batch: [_hashes(batch["place"])], cell_bits))
+
+    def passages(batches):
+        for data, _, _, first, low, high, run in compared_runs(batches):
+            row, back = _spread(low, high)
+            one = open_blocks.value.times(run[row] ^ (back // step << 58).view(np.uint64)) > 0
+            row, back = row[one], back[one]
+            passage = _string_hashes(data, length)[(first + high)[row] - back]
+            yield pa.RecordBatch.from_pydict({"run": pa.array(run[row].view(np.int64)), "back": pa.array(back, pa.int32()), "passage": pa.array(passage.view(np.int64))})
+
+    single = texts.mapInArrow(passages, "run bigint, back int, passage bigint").groupBy("passage")
+    single = single.agg(F.count("*").alias("times"), F.min("run").alias("run"), F.min("back").alias("back")).where("times = 1")
+    single = single.select("run", F.floor(F.col("back") / step).cast("int").alias("block"), "back")
+    alone = parts.where("times = 1")
+    single = single.join(alone.select("run", "block"), ["run", "block"], "left_semi").select("run", F.lit(None).cast("int").alias("block"), "back")
+    single = single.union(alone.where(~between).select("run", "block", F.lit(None).cast("int")))
+    single = single.groupBy("run").agg(F.collect_set("block").alias("blocks"), F.collect_set("back").alias("backs"))
+    of_blocks = F.flatten(F.transform("blocks", lambda b: F.sequence(b * step, b * step + (step - 1))))
+    single = single.select("run", F.concat("backs", of_blocks).alias("single"))
 
     once = compared.where("times = 1").select("run").join(single, "run", "left").select("run", F.coalesce("single", F.array().cast("array<int>")).alias("single"))
     whole = kinds.where("times > 1").select("run", F.lit(None).cast("array<int>").alias("single"))
-    places = found.select("doc_id", "text_id", "first", "count", "run").join(once.union(whole), "run")
-    places = places.withColumn("at", F.array_except(F.sequence(F.lit(0), F.col("count") - 1), "single")).where("at is null or size(at) > 0")
+    places = found.select("doc_id", "text_id", "first", "count", "back", "run").join(once.union(whole), "run")
+    again = F.array_except(F.sequence(F.col("back") - F.col("count") + 1, F.col("back")), "single")
+    places = places.withColumn("at", F.transform(again, lambda b: F.col("back") - b)).where("at is null or size(at) > 0")
     starts = F.when(F.col("at").isNull(), F.array("first")).otherwise(F.transform("at", lambda i: i + F.col("first")))
     ends = F.when(F.col("at").isNull(), F.array(F.col("first") + F.col("count"))).otherwise(F.transform("at", lambda i: i + F.col("first") + 1))
     places = places.select(F.col("doc_id").alias("__doc_id"), F.col("text_id").alias("__text_id"), starts.alias("starts"), ends.alias("ends"))

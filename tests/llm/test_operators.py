@@ -62,7 +62,7 @@ def test_shared_lines_stay_in_one_document(docs):
     assert {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["text"] or "") for r in rows} == plain.without_shared_lines(_texts())
 
 
-@pytest.mark.parametrize("length", [8, 41])
+@pytest.mark.parametrize("length", [8, 41, 150])
 def test_repeated_passages_go_byte_by_byte(docs, length):
     rows = drop_repeated_passages(docs, length, CELLS).collect()
     got = {r["doc_id"]: (len((r["text"] or "").encode()), r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows}
