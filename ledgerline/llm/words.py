@@ -91,8 +91,9 @@ def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[n
     at, end = np.arange(len(hashes)), np.repeat(bounds[1:], counts)
     total = np.zeros(len(hashes), np.uint64)
     for j, salt in enumerate(np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, size, np.uint64)):
-        inside = at[: len(hashes) - j] + j < end[: len(hashes) - j]
-        total[: len(hashes) - j] += np.where(inside, hashes[j:] * (salt * np.uint64(2) + np.uint64(1)), np.uint64(0))
+        left = max(len(hashes) - j, 0)
+        inside = at[:left] + j < end[:left]
+        total[:left] += np.where(inside, hashes[j:] * (salt * np.uint64(2) + np.uint64(1)), np.uint64(0))
     whole = (at + size <= end) | (at == np.repeat(bounds[:-1], counts))
     return mix(total[whole]), np.concatenate([[0], np.cumsum(whole)])[bounds]
 

@@ -114,6 +114,12 @@ def test_fingerprints_estimate_and_merge(spark):
     assert row[2] == pytest.approx(996, rel=0.3) and row[3] > 0.9 and row[4] == 1
 
 
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_a_table_of_one_short_text_has_one_shingle(spark, text):
+    row = spark.createDataFrame([(text,)], "text string").select(fingerprint("text").alias("f")).select("f", distinct_shingles("f")).first()
+    assert len(row[0]) == 8 and row[1] == 1
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
