@@ -23,6 +23,7 @@ DIRECTIONS = 128
 PASSAGE = 16  # words
 STRIDE = 8
 ITEMS_AT_ONCE = 20_000
+LEAST_WEIGHT = 0.1  # of a word that every text has
 ANSWER_SHARE = 0.6  # of the weight of an item's distinct words
 
 
@@ -62,10 +63,8 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _term_weights(found: np.ndarray) -> np.ndarray:
-    """Inverse document frequencies; words in over a twentieth of all texts say nothing."""
-    texts = max(int(found[-1]), 1)
-    weights = np.log((texts + 1) / (found[:-1] + 1)).astype(np.float32)
-    return np.where(found[:-1] > max(texts / 20, 20), np.float32(0), weights)
+    """Inverse document frequencies, above zero even for words of every text: an item may be in all of them."""
+    return (np.log((found[-1] + 1) / (found[:-1] + 1)) + LEAST_WEIGHT).astype(np.float32)
 
 
 def _weights_of(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -85,7 +84,8 @@ def _projected(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, dire
     at = np.minimum(at, len(hashes) - 1)
     terms = (hashes >> np.uint64(64 - LATENT_BITS)).astype(np.int64)
     latent = np.einsum("pw,pwd->pd", np.where(inside, _weights_of(hashes, weights)[at], 0), directions[terms[at]])
-    return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    latent /= np.maximum(np.abs(latent).max(1, keepdims=True), np.finfo(np.float32).tiny)
+    return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 0.5)
 
 
 def latent_directions(items: DataFrame, weights: np.ndarray, rounds: int = 2) -> Directions:

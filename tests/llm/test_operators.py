@@ -167,3 +167,14 @@ def test_reworded_items_are_found_and_clean_texts_left(spark):
     found = contaminated(docs, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 0), (2, 2), (3, 4)}
     assert common_subsequence([1, 2, 3, 4], [9, 1, 3, 2, 4]) == 3
+
+
+@pytest.mark.parametrize("holders", [25, 75])
+def test_items_in_many_documents_are_found_in_each(spark, holders):
+    draw = random.Random(7)
+    words = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    items = [words(40) for _ in range(3)]
+    texts = [words(50) + (items[1] if i < holders else []) + words(50) for i in range(75)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, 1) for i in range(holders)]
