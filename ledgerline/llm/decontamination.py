@@ -2,9 +2,10 @@
 
 Passages of the benchmark, weighted by TF-IDF, span a space whose main directions
 a randomised singular value decomposition finds. Passages of documents are laid
-into it, and those close to a benchmark passage are candidates. Each is then
-checked word by word: the longest common subsequence must cover most of the item,
-and the words that answer it, those of most weight, must be there too.
+into it wherever an item's heaviest words stand, and those close to a passage of
+the item are candidates. Each is then checked word by word: the longest common
+subsequence must cover most of the item, and the words that answer it, those of
+most weight, must be there too.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ STRIDE = 8
 ITEMS_AT_ONCE = 20_000
 LEAST_WEIGHT = 0.1  # of a word that every text has
 ANSWER_SHARE = 0.6  # of the weight of an item's distinct words
+ANCHOR_SHARE = 0.8  # of that weight; its heaviest words, by which places to compare are found
+ROUNDING = 1e-6  # room for sums in another order
 
 
 class Directions:
@@ -77,9 +80,9 @@ def _passages(words: int) -> np.ndarray:
     return np.unique(np.append(np.arange(0, last + 1, STRIDE), last))
 
 
-def _projected(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, directions: Directions) -> np.ndarray:
+def _projected(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, directions: Directions, size: int = PASSAGE) -> np.ndarray:
     """Latent unit vectors of the passages of ``hashes`` that begin at ``starts``."""
-    at = starts[:, None] + np.arange(PASSAGE)
+    at = starts[:, None] + np.arange(size)
     inside = at < len(hashes)
     at = np.minimum(at, len(hashes) - 1)
     terms = (hashes >> np.uint64(64 - LATENT_BITS)).astype(np.int64)
@@ -157,17 +160,17 @@ def contaminated(docs: DataFrame, items: DataFrame, min_cosine: float = 0.5, min
         texts = [next(text_blocks(pa.array([t]))) for _, t in rows]
         words = [word_hashes(data, offsets)[0] for _, data, offsets in texts]
         latent = [_projected(w, weights, _passages(len(w)), directions) for w in words]
-        known = np.zeros(1 << TERM_BITS, bool)
-        known[(np.concatenate([*words, np.zeros(0, np.uint64)]) >> np.uint64(64 - TERM_BITS)).astype(np.int64)] = True
+        answers = [dict(zip(w.tolist(), _weights_of(w, weights).tolist())) for w in words]
         shared = context.broadcast(
             {
                 "ids": [r[0] for r in rows],
                 "words": [w.tolist() for w in words],
-                "answers": [dict(zip(w.tolist(), _weights_of(w, weights).tolist())) for w in words],
+                "answers": answers,
+                "anchors": _Anchors(answers),
+                "lengths": np.array([len(w) for w in words], np.int64),
                 "latent": np.concatenate(latent) if latent else np.zeros((0, DIRECTIONS), np.float32),
-                "item": np.repeat(np.arange(len(rows)), [len(x) for x in latent]),
+                "firsts": np.cumsum([0, *(len(x) for x in latent)]),
                 "weights": weights,
-                "known": known,
                 "directions": directions,
             }
         )
@@ -176,6 +179,45 @@ def contaminated(docs: DataFrame, items: DataFrame, min_cosine: float = 0.5, min
     return found
 
 
+class _Anchors:
+    """The heaviest words of each item: a text that answers the item has enough of them.
+
+    What an item's other words weigh can't reach ANSWER_SHARE, so ``needed`` is
+    the weight that must come from its anchors.
+    """
+
+    def __init__(self, answers: list[dict[int, float]]):
+        words, items, weights = [], [], []
+        self.needed = np.zeros(len(answers))
+        for item, answer in enumerate(answers):
+            total, taken = sum(answer.values()), 0.0
+            for word in sorted(answer, key=lambda w: (-answer[w], w)):
+                if taken >= ANCHOR_SHARE * total:
+                    break
+                taken += answer[word]
+                words.append(word)
+                items.append(item)
+                weights.append(answer[word])
+            self.needed[item] = (taken - (1 - ANSWER_SHARE) * total) * (1 - ROUNDING)
+        words = np.array(words, np.uint64)
+        order = np.argsort(words, kind="stable")
+        self.items, self.weights = np.array(items, np.int64)[order], np.array(weights)[order]
+        self.words, self.starts = np.unique(words[order], return_index=True)
+        self.counts = np.diff(np.append(self.starts, len(words)))
+        self.hashed = np.zeros(1 << TERM_BITS, bool)
+        self.hashed[(self.words >> np.uint64(64 - TERM_BITS)).astype(np.int64)] = True
+
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in ``hashes``, item, weight) of every anchor, by place."""
+        at = np.flatnonzero(self.hashed[(hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)])
+        word = np.minimum(np.searchsorted(self.words, hashes[at]), len(self.words) - 1)
+        same = self.words[word] == hashes[at]
+        at, word = at[same], word[same]
+        counts = self.counts[word]
+        entry = np.repeat(self.starts[word] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.repeat(at, counts), self.items[entry], self.weights[entry]
+
+
 def _search(docs: DataFrame, shared, item_type: str, min_cosine: float, min_covered: float) -> DataFrame:
     def search(batches):
         given = shared.value
@@ -183,15 +225,10 @@ def _search(docs: DataFrame, shared, item_type: str, min_cosine: float, min_cove
             out = {"row": [], "item": [], "cosine": [], "covered": []}
             for first, data, offsets in text_blocks(batch["text"]):
                 hashes, bounds = word_hashes(data, offsets)
-                for row, start, end, item, cosine in _candidates(hashes, bounds, given, min_cosine):
-                    words = given["words"][item]
-                    near = hashes[start:end].tolist()
-                    answers = given["answers"][item]
-                    if sum(answers[w] for w in answers.keys() & set(near)) < ANSWER_SHARE * sum(answers.values()):
-                        continue
-                    covered = common_subsequence(words, near) / len(words)
-                    if covered >= min_covered:
-                        for name, value in zip(out, (first + row, item, cosine, covered)):
+                for row, item, start, end in _stretches(hashes, bounds, given):
+                    match = _compared(hashes[start:end], item, given, min_cosine, min_covered)
+                    if match:
+                        for name, value in zip(out, (first + row, item, *match)):
                             out[name].append(value)
             ids = [given["ids"][i] for i in out["item"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(out["row"], pa.int64())), pa.array(ids, pa.int64() if item_type == "bigint" else None), pa.array(out["cosine"], pa.float64()), pa.array(out["covered"], pa.float64())], ["doc_id", "item_id", "cosine", "covered"])
@@ -201,31 +238,53 @@ def _search(docs: DataFrame, shared, item_type: str, min_cosine: float, min_cove
     return pairs.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("covered").alias("covered"))
 
 
-def _candidates(hashes: np.ndarray, bounds: np.ndarray, given: dict, min_cosine: float):
-    """Yield (row, first word, end, item, cosine) for passages close to one of an item.
-
-    The words given reach as far around the passage as the item is long.
-    A passage whose weight lies mostly in words of no item can't be close to one.
+def _stretches(hashes: np.ndarray, bounds: np.ndarray, given: dict):
+    """Yield (row, item, first word, end) of the parts of texts with enough anchors of an item."""
+    anchors, lengths = given["anchors"], given["lengths"]
+    if not len(hashes) or not len(lengths):
+        return
+    at, item, weight = anchors.hits(hashes)
+    if not len(at):
+        return
+    order = np.argsort(item, kind="stable")
+    at, item, weight = at[order], item[order], weight[order]
+    row = np.searchsorted(bounds, at, "right") - 1
+    reach = np.minimum(lengths, PASSAGE) + 2 * lengths
+    new = np.append(True, (np.diff(item) != 0) | (np.diff(row) != 0) | (np.diff(at) >= reach[item[1:]]))
+    heads = np.flatnonzero(new)
+    last = np.append(heads[1:], len(at)) - 1
+    enough = np.add.reduceat(weight, heads) >= anchors.needed[item[heads]]
+    for head, tail in zip(heads[enough], last[enough]):
+        r, i = int(row[head]), int(item[head])
+        yield r, i, max(int(at[head] - reach[i]), int(bounds[r])), min(int(at[tail] + reach[i]) + 1, int(bounds[r + 1]))
+
+
+def _compared(text: np.ndarray, item: int, given: dict, min_cosine: float, min_covered: float) -> tuple[float, float] | None:
+    """(cosine, covered) of the passages of ``text`` that hold the item, if any does.
+
+    Passages begin at every word and are no longer than the item, so a copy is
+    always compared with its own words alone. The words looked at reach as far
+    around a passage as the item is long.
     """
-    counts = np.diff(bounds)
-    terms = (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-    squares = given["weights"][terms] ** 2
-    sums = np.concatenate([[0], np.cumsum(squares, dtype=np.float64)])
-    known = np.concatenate([[0], np.cumsum(np.where(given["known"][terms], squares, 0), dtype=np.float64)])
-    rows = np.repeat(np.arange(len(counts)), -(-np.maximum(counts - PASSAGE, 0) // STRIDE) + (counts > 0))
-    order = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    starts = bounds[rows] + np.minimum(order * STRIDE, np.maximum(counts[rows] - PASSAGE, 0))
-    ends = np.minimum(starts + PASSAGE, bounds[rows + 1])
-    share = known[ends] - known[starts]
-    close = np.flatnonzero((share > 0) & (share >= min_cosine**2 * (sums[ends] - sums[starts])))
-    for some in np.array_split(close, len(close) // 2000 + 1):
-        if not len(some) or not len(given["latent"]):
+    words, answers = given["words"][item], given["answers"][item]
+    size, total = min(PASSAGE, len(words)), sum(answers.values())
+    weight = np.array([answers.get(w, 0.0) for w in text.tolist()])
+    starts = np.arange(max(len(text) - size, 0) + 1)
+    low, high = np.maximum(starts - len(words), 0), np.minimum(starts + size + len(words), len(text))
+    weights, counts = np.append(0, np.cumsum(weight)), np.append(0, np.cumsum(weight > 0))
+    # Repeated words count each time here, so this leaves out nothing that the comparison below would keep.
+    enough = (weights[high] - weights[low] >= ANSWER_SHARE * total * (1 - ROUNDING)) & (counts[high] - counts[low] >= min_covered * len(words) * (1 - ROUNDING))
+    starts = starts[enough]
+    if not len(starts):
+        return None
+    latent = given["latent"][given["firsts"][item] : given["firsts"][item + 1]]
+    cosines = np.concatenate([(_projected(text, given["weights"], some, given["directions"], size) @ latent.T).max(1) for some in np.array_split(starts, len(starts) // 2000 + 1)])
+    best = None
+    for start, cosine in zip(starts[cosines >= min_cosine].tolist(), cosines[cosines >= min_cosine].tolist()):
+        near = text[max(start - len(words), 0) : start + size + len(words)].tolist()
+        if sum(answers[w] for w in answers.keys() & set(near)) < ANSWER_SHARE * total:
             continue
-        cosines = _projected(hashes, given["weights"], starts[some], given["directions"]) @ given["latent"].T
-        best: dict[tuple[int, int], float] = {}
-        for p, q in zip(*np.nonzero(cosines >= min_cosine)):
-            pair, cosine = (int(some[p]), int(given["item"][q])), float(cosines[p, q])
-            best[pair] = max(cosine, best.get(pair, 0.0))
-        for (p, item), cosine in best.items():
-            reach, row = len(given["words"][item]), int(rows[p])
-            yield row, max(int(starts[p]) - reach, int(bounds[row])), min(int(ends[p]) + reach, int(bounds[row + 1])), item, cosine
+        covered = common_subsequence(words, near) / len(words)
+        if covered >= min_covered:
+            best = (max(cosine, best[0]), max(covered, best[1])) if best else (cosine, covered)
+    return best

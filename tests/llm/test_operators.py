@@ -178,3 +178,16 @@ def test_items_in_many_documents_are_found_in_each(spark, holders):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = contaminated(docs, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, 1) for i in range(holders)]
+
+
+def test_short_items_are_found_between_rare_words(spark):
+    draw = random.Random(8)
+    words = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    common = words(12)
+    items = [common[:4], common[3:9], common[5:6], common[::-1]]
+    texts = [words(30) + items[i % 4] + words(30) for i in range(80)] + [items[0]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    found = {(r["doc_id"], r["item_id"]): r for r in found.collect()}
+    copies = [found.get((i, i % 4)) for i in range(81)]
+    assert all(r and r["covered"] == 1 and r["cosine"] > 0.999 for r in copies)
