@@ -36,22 +36,31 @@ ASIDE_NAMES = set(
     "comment comments respond replies disqus cookie cookies consent notice notices alert popup modal overlay newsletter subscribe "
     "subscription signup login search share sharing social related recommended recommendations widget pagination pager skip".split()
 )
+#: Names of adverts and comments, which are no part of the article even where they stand inside it.
+NEVER_TEXT = re.compile(r"(?:ads?|adverts?|advertisement|advertising|sponsored|comments?|respond|replies|disqus)(?:[-_](?:area|banner|box|container|form|list|section|slot|thread|unit|wrapper|\d+))*")
 
 
 class Node:
-    __slots__ = ("chars", "density", "kids", "link_chars", "link_tags", "name", "parent", "tags")
+    __slots__ = ("beside", "chars", "density", "kids", "link_chars", "link_tags", "name", "parent", "tags")
 
     def __init__(self, name: str, parent: Node | None):
         self.name, self.parent, self.kids = name, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.beside = False  # named like something beside the article
+
+
+def _named_beside(attributes: str) -> bool:
+    return any(w in ASIDE_NAMES for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
 
 
 def _set_aside(name: str, attributes: str, inside_article: bool) -> bool:
+    """Inside an article most names prove nothing: an entry-header holds its title."""
     if name in ASIDE or name == "header" and not inside_article or HIDDEN.search(attributes):
         return True
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return name not in ("html", "body", "article", "main") and bool(words & ASIDE_NAMES) or bool(words & {"comment", "comments"})
+    if inside_article or name in ("article", "main"):
+        return any(NEVER_TEXT.fullmatch(w) for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
+    return _named_beside(attributes)
 
 
 def parse(page: str) -> Node:
@@ -94,6 +103,7 @@ def parse(page: str) -> Node:
             at = _after(page, at, name)
             continue
         node = Node(name, top)
+        node.beside = ancestors and _named_beside(tag[3])
         top.kids.append(node)
         if name not in VOID and not tag[3].endswith("/"):
             top = node
@@ -144,6 +154,21 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
+def _link_list(node: Node) -> bool:
+    """Whether an element is named like a menu or share bar and is one: several links, and little else."""
+    return node.beside and node.link_tags > 1 and 2 * node.link_chars > node.chars and not _has_title(node)
+
+
+def _has_title(node: Node) -> bool:
+    stack = [node]
+    while stack:
+        item = stack.pop()
+        if item.name == "h1":
+            return True
+        stack += [k for k in item.kids if isinstance(k, Node)]
+    return False
+
+
 def _text(node: Node) -> str:
     """Blocks in page order, joined by one space; white space inside a block is one space."""
     parts, stack = [], [node]
@@ -152,6 +177,9 @@ def _text(node: Node) -> str:
         if isinstance(item, str):
             parts.append(item)
             continue
+        if _link_list(item):
+            parts.append(" ")
+            continue
         if item.name not in INLINE:
             parts.append(" ")
             stack.append(" ")

@@ -128,6 +128,8 @@ def test_a_table_of_one_short_text_has_one_shingle(spark, text):
         ("<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>Some <b>bold</b> text &amp; more.<p>Next\n line<br>here</article><footer>(c)</footer>", "Title Some bold text & more. Next line here"),
         ("<div class='sidebar'>Other</div><main><p>Text</p><form>Name</form><div id=comments><p>Nice one</p></div></main>", "Text"),
         ("<script>var a='</p>';</script><div><p>" + "Long text. " * 30 + "</p><p>End.</p></div><ul><li><a href=a>x</a><li><a href=b>y</a></ul>", ("Long text. " * 30) + "End."),
+        ("<article><header class='entry-header'><h1><a href=/a>Title</a></h1></header><div class='share-price'>Up 3 %.</div><div id=search-results><p>Two found.</p></div><p>Text.</p></article>", "Title Up 3 %. Two found. Text."),
+        ("<article class='post comments-open'><p>Text.</p><div class='social-share'><a href=a>Post</a> <a href=b>Mail</a></div><div class='ad-slot-2'>Buy</div><p>End.</p></article>", "Text. End."),
     ],
 )
 def test_main_text_of_pages(page, text):
