@@ -4,8 +4,11 @@ The exchange algorithm assigns words to classes so that the class of a word
 tells most about the class of the next. A word's probability is that of its class
 after the class before it, times that of the word within its class.
 
-All word counts come from a shuffle and stay distributed. Only tables of fixed
-size leave it: the most frequent words, and class by class counts.
+Every word has a class. The most frequent words start with those that single moves
+find; then all words choose the class that explains their neighbours best, round
+after round. All word counts come from a shuffle and stay distributed, as do the
+neighbours and classes of rarer words. Only tables of fixed size leave it: the
+most frequent words with their classes, and class by class counts.
 """
 
 from __future__ import annotations
@@ -19,9 +22,9 @@ from ledgerline.llm.arrays import combine_arrays
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import text_blocks, word_hashes
 
-KNOWN_WORDS = 1 << 18  # whose counts every task holds; rarer ones are looked up by a join
-CLASSED_WORDS = 1 << 15  # with a class; all rarer words form one of their own
-SEED_WORDS = 1024  # whose classes the exchange algorithm finds
+KNOWN_WORDS = 1 << 18  # whose counts and classes every task holds; rarer ones are looked up by a join
+SEED_WORDS = 1024  # whose first classes come from moving one word at a time
+ROUNDS = 3  # in which all words choose their classes
 CLASSES = 48
 PRIOR = 0.1  # added to the count of every word and of one unseen word
 
@@ -96,11 +99,11 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
     return own
 
 
-def _count_pairs(texts: DataFrame, numbers, width: int, height: int) -> np.ndarray:
+def _count_pairs(texts: DataFrame, numbers, width: int, height: int, dtype: type = np.int64) -> np.ndarray:
     """How often number b follows number a; ``numbers`` turns hashes into (first, second) numbers."""
 
     def count(batches) -> np.ndarray:
-        out = np.zeros(width * height, np.int64)
+        out = np.zeros(width * height, np.int32)
         for batch in batches:
             for _, data, offsets in text_blocks(batch["text"]):
                 hashes, _ = _tokens(data, offsets)
@@ -109,7 +112,13 @@ def _count_pairs(texts: DataFrame, numbers, width: int, height: int) -> np.ndarr
                     np.add.at(out, cells, 1)
         return out
 
-    return combine_arrays(texts, count, np.add, width * height, np.int64).reshape(width, height)
+    return combine_arrays(texts, count, np.add, width * height, dtype).reshape(width, height)
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, value) of every value in a column of lists."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 class ClassModel:
@@ -129,43 +138,121 @@ class ClassModel:
         self.tokens, self.distinct = int(total[0]), int(total[1])
         hashes, self.counts = self._frequent()
         vocabulary = self.vocabulary = training.sparkSession.sparkContext.broadcast(Vocabulary(hashes))
-        classed, seeds = min(CLASSED_WORDS, len(hashes)), min(SEED_WORDS, len(hashes))
+        seeds = min(SEED_WORDS, len(hashes))
 
         def seed_pairs(first, second):
             a, b = vocabulary.value.rank(first), vocabulary.value.rank(second)
             both = (a >= 0) & (a < seeds) & (b >= 0) & (b < seeds)
             yield a[both] * seeds + b[both]
 
-        seed_counts = _count_pairs(texts, seed_pairs, seeds, seeds).astype(np.float64)
-        seed_classes = exchange_classes(seed_counts, classes)
+        kinds = np.full(len(hashes) + 1, -1)  # the last entry stands for words of no rank
+        kinds[:seeds] = exchange_classes(_count_pairs(texts, seed_pairs, seeds, seeds).astype(np.float64), classes)
+        rare, rare_pairs = self._rare_words(texts)
+        for _ in range(ROUNDS):
+            kinds, rare = self._choose(texts, kinds, rare, rare_pairs, classes)
+        self.rare = rare.select("word", "count", "kind")
+
+        def class_pairs(first, second):
+            a, b = kinds[vocabulary.value.rank(first)], kinds[vocabulary.value.rank(second)]
+            both = (a >= 0) & (b >= 0)
+            yield a[both] * classes + b[both]
+
+        def rare_steps(batches) -> np.ndarray:
+            out = np.zeros(classes * classes, np.int64)
+            for batch in batches:
+                own = batch["kind"].to_numpy()
+                row, rank = _flat(batch["before"])
+                np.add.at(out, kinds[rank] * classes + own[row], 1)
+                row, rank = _flat(batch["after"])
+                np.add.at(out, own[row] * classes + kinds[rank], 1)
+            return out
+
+        steps = _count_pairs(texts, class_pairs, classes, classes).astype(np.float64)
+        steps += combine_arrays(rare.select("before", "after", "kind"), rare_steps, np.add, classes * classes, np.int64).reshape(classes, classes)
+        first, second = (self.rare.select(F.col("word").alias(side), F.col("kind").alias(f"{side}_kind")) for side in ("first", "second"))
+        for row in rare_pairs.join(first, "first").join(second, "second").groupBy("first_kind", "second_kind").count().collect():
+            steps[row["first_kind"], row["second_kind"]] += row["count"]
+        members = np.bincount(kinds[:-1], self.counts, classes) if len(hashes) else np.zeros(classes)
+        for row in self.rare.groupBy("kind").agg(F.sum("count").alias("count")).collect():
+            members[row["kind"]] += row["count"]
+        # One more class holds the words of no training text; it is as likely after any other.
+        unseen = PRIOR / (self.tokens + 2 * PRIOR)
+        share = (members + PRIOR) / (members + PRIOR).sum()
+        after = np.vstack([(steps + 20 * share) / (steps.sum(1, keepdims=True) + 20), share]) * (1 - unseen)
+        steps = np.log10(np.hstack([after, np.full((classes + 1, 1), unseen)]))
+        within = np.log10(self.counts / np.maximum(members[kinds[:-1]], 1))
+        self.parts = training.sparkSession.sparkContext.broadcast((kinds, steps, np.append(within, 0.0), np.log10(np.maximum(members, 1))))
+
+    def _rare_words(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Words beyond the vocabulary with the ranks of their neighbours, and the pairs of such words."""
+        vocabulary = self.vocabulary
+
+        def occurrences(batches):
+            for batch in batches:
+                for _, data, offsets in text_blocks(batch["text"]):
+                    hashes, _ = _tokens(data, offsets)
+                    ranks = vocabulary.value.rank(np.append(hashes, END))
+                    at = np.flatnonzero(ranks[:-1] < 0)
+                    before, after = ranks[at - 1], ranks[at + 1]
+                    words = hashes.view(np.int64)
+                    columns = [pa.array(words[at]), pa.array(before.astype(np.int32), mask=before < 0), pa.array(after.astype(np.int32), mask=after < 0), pa.array(words[at - 1], mask=before >= 0)]
+                    yield pa.RecordBatch.from_arrays(columns, ["word", "before", "after", "previous"])
+
+        found = texts.mapInArrow(occurrences, "word bigint, before int, after int, previous bigint")
+        words = found.groupBy("word").agg(F.count("*").alias("count"), F.collect_list("before").alias("before"), F.collect_list("after").alias("after"))
+        pairs = found.where("previous is not null").select(F.col("previous").alias("first"), F.col("word").alias("second"))
+        return stored(words.withColumn("kind", F.lit(None).cast("int")), "rare-words"), stored(pairs, "rare-pairs")
+
+    def _choose(self, texts: DataFrame, kinds: np.ndarray, rare: DataFrame, rare_pairs: DataFrame, classes: int) -> tuple[np.ndarray, DataFrame]:
+        """Let every word take the class whose words have neighbours most like its own."""
+        vocabulary, known = self.vocabulary, len(kinds) - 1
 
         def contexts(first, second):
             """Classes before a word in the first columns, after it in the others."""
             a, b = vocabulary.value.rank(first), vocabulary.value.rank(second)
-            known = (a >= 0) & (a < seeds) & (b >= 0) & (b < classed)
-            yield b[known] * 2 * classes + seed_classes[a[known]]
-            known = (b >= 0) & (b < seeds) & (a >= 0) & (a < classed)
-            yield a[known] * 2 * classes + classes + seed_classes[b[known]]
-
-        around = _count_pairs(texts, contexts, classed, 2 * classes)
-        member = np.eye(classes)[seed_classes]
-        table = member.T @ seed_counts @ member + PRIOR
-        fit = around[:, :classes] @ np.log(table / table.sum(0)) + around[:, classes:] @ np.log(table / table.sum(1, keepdims=True)).T
-        of_word = np.full(len(hashes) + 1, classes)  # the last entry stands for words of no rank
-        of_word[:classed] = np.argmax(fit, axis=1)
-        of_word[:seeds] = seed_classes
-
-        def class_pairs(first, second):
-            rank = vocabulary.value.rank
-            yield of_word[rank(first)] * (classes + 1) + of_word[rank(second)]
+            use = (b >= 0) & (kinds[a] >= 0)
+            yield b[use] * 2 * classes + kinds[a[use]]
+            use = (a >= 0) & (kinds[b] >= 0)
+            yield a[use] * 2 * classes + classes + kinds[b[use]]
 
-        steps = _count_pairs(texts, class_pairs, classes + 1, classes + 1).astype(np.float64)
-        share = (steps.sum(0) + 1) / (steps.sum() + classes + 1)
-        steps = np.log10((steps + 20 * share) / (steps.sum(1, keepdims=True) + 20))
-        members = np.bincount(of_word[:-1], self.counts, classes + 1)
-        rare = self.tokens - members[:classes].sum() + PRIOR * (self.distinct - classed + 1)
-        within = np.where(of_word[:-1] < classes, np.log10(self.counts / np.maximum(members[of_word[:-1]], 1)), np.log10((self.counts + PRIOR) / rare))
-        self.parts = training.sparkSession.sparkContext.broadcast((of_word, steps, np.append(within, -np.log10(rare))))
+        def beside_rare(batches) -> np.ndarray:
+            out = np.zeros(known * 2 * classes, np.int32)
+            for batch in batches:
+                own = batch["kind"].to_numpy()
+                row, rank = _flat(batch["before"])
+                np.add.at(out, rank * 2 * classes + classes + own[row], 1)
+                row, rank = _flat(batch["after"])
+                np.add.at(out, rank * 2 * classes + own[row], 1)
+            return out
+
+        around = _count_pairs(texts, contexts, known, 2 * classes, np.float32)
+        around += combine_arrays(rare.where("kind is not null").select("before", "after", "kind"), beside_rare, np.add, known * 2 * classes, np.float32).reshape(known, 2 * classes)
+        table = np.full((classes, 2 * classes), PRIOR)
+        for kind in range(classes):
+            table[kind] += around[kinds[:-1] == kind].sum(0, np.float64)
+        fit = np.log(np.hstack([half / half.sum(1, keepdims=True) for half in np.hsplit(table, 2)])).T
+        chosen = np.full(known + 1, -1)
+        for start in range(0, known, 1 << 14):
+            chosen[start : min(start + (1 << 14), known)] = np.argmax(around[start : start + (1 << 14)] @ fit, axis=1)
+
+        def choose(batches):
+            for batch in batches:
+                near = np.zeros((batch.num_rows, 2 * classes))
+                for name, shift in (("before", 0), ("after", classes)):
+                    row, rank = _flat(batch[name])
+                    row, kind = row[kinds[rank] >= 0], kinds[rank[kinds[rank] >= 0]]
+                    np.add.at(near, (row, kind + shift), 1)
+                    row, kind = _flat(batch[f"rare_{name}"])
+                    np.add.at(near, (row, kind + shift), 1)
+                kind = pa.array(np.argmax(near @ fit, axis=1).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("word", "count", "before", "after")), kind], ["word", "count", "before", "after", "kind"])
+
+        classed = rare.where("kind is not null").select("word", "kind")
+        rows = rare.drop("kind")
+        for name, own, other in (("before", "second", "first"), ("after", "first", "second")):
+            near = rare_pairs.join(classed.withColumnRenamed("word", other), other).groupBy(F.col(own).alias("word")).agg(F.collect_list("kind").alias(f"rare_{name}"))
+            rows = rows.join(near, "word", "left")
+        return chosen, stored(rows.mapInArrow(choose, rare.schema), "rare-words")
 
     def _frequent(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and counts of the most frequent words, at most KNOWN_WORDS, by rank.
@@ -180,7 +267,8 @@ class ClassModel:
             if room < 0:
                 break
             least = row["step"]
-        top = self.words.where(step >= least if least is not None else F.lit(False)).toArrow()
+        end = F.col("word") == int(END.view(np.int64))
+        top = self.words.where(end | (step >= least) if least is not None else end).toArrow()
         hashes, counts = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
         order = np.lexsort((hashes, -counts))
         return hashes[order], counts[order]
@@ -198,40 +286,60 @@ class ClassModel:
         new = ("n_tokens", "n_known", "base_score", "score", "perplexity")
         docs = docs.drop(*new)
 
-        def score(texts: pa.Array) -> pa.Array:
-            of_word, steps, within = parts.value
-            columns = [[], [], [], [], []]
+        def head(texts: pa.Array) -> pa.Array:
+            kinds, _, within, _ = parts.value
+            columns = [[], [], [], [], [], []]
             for _, data, offsets in text_blocks(texts):
                 hashes, bounds = _tokens(data, offsets)
                 ranks = vocabulary.value.rank(hashes)
-                kind = of_word[ranks]
-                previous = np.concatenate([[0], kind[:-1]])
-                previous[bounds[:-1]] = of_word[vocabulary.value.rank(np.array([END]))[0]]
                 sums = lambda x: np.add.reduceat(x, bounds[:-1])
                 columns[0].append(np.diff(bounds))
                 columns[1].append(sums((ranks >= 0).astype(np.int64)))
                 columns[2].append(sums(single[ranks]))
-                columns[3].append(sums(steps[previous, kind] + within[ranks]))
-                rare = [hashes[a:b][ranks[a:b] < 0].view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
-                columns[4] += rare
-            n_tokens, known, base_score, score = (np.concatenate(c) if c else np.zeros(0) for c in columns[:4])
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            arrays = [pa.array(c, t, from_pandas=False) for c, t in zip((n_tokens, known, base_score, score), kinds)]
-            return pa.StructArray.from_arrays([*arrays, pa.array(columns[4], pa.list_(pa.int64()))], [*new[:4], "rare"])
-
-        add = F.arrow_udf(score, "n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>")
+                columns[3].append(sums(within[ranks]))
+                own = kinds[ranks].astype(np.int16)
+                columns[4] += [own[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                columns[5] += [hashes[a:b][ranks[a:b] < 0].view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
+            sums = [np.concatenate(c) if c else np.zeros(0) for c in columns[:4]]
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            arrays = [pa.array(c, t, from_pandas=False) for c, t in zip(sums, types)]
+            return pa.StructArray.from_arrays([*arrays, pa.array(columns[4], pa.binary()), pa.array(columns[5], pa.list_(pa.int64()))], [*new[:4], "kinds", "rare"])
+
+        def follow(texts: pa.Array, places: pa.Array, found: pa.Array) -> pa.Array:
+            """Log10 probability of the classes, and of rare words within theirs but for their counts."""
+            kinds, steps, _, members = parts.value
+            start, out = kinds[vocabulary.value.rank(np.array([END]))[0]], np.zeros(len(texts))
+            rows, place = _flat(places)
+            _, kind = _flat(found)
+            bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+            for i, text in enumerate(texts):
+                own = np.frombuffer(text.as_buffer(), np.int16).astype(np.int64)
+                rare = np.flatnonzero(own < 0)
+                own[rare] = len(members)
+                some = slice(bounds[i], bounds[i + 1])
+                own[rare[place[some]]] = kind[some]
+                out[i] = steps[np.append(start, own[:-1]), own].sum() - members[kind[some]].sum()
+            return pa.array(out)
+
+        add = F.arrow_udf(head, "n_tokens bigint, n_known bigint, base_score double, score double, kinds binary, rare array<bigint>")
         part = stored(docs.withColumn("__row", F.monotonically_increasing_id()).withColumn("__model", add("text")).select(*[f"`{c}`" for c in docs.columns if c != "text"], "__row", "__model"), "head-scores")
-        # Words beyond the vocabulary: their counts are where the shuffle put them.
-        rare = part.select("__row", F.explode("__model.rare").alias("word")).join(self.words, "word")
-        rare = rare.groupBy("__row").agg(F.count("*").alias("__known"), F.sum(F.log10(F.col("count") + PRIOR)).alias("__gain"))
+        # Words beyond the vocabulary: their counts and classes are where the shuffle put them.
+        rare = part.select("__row", F.posexplode("__model.rare").alias("place", "word")).join(self.rare, "word")
+        rare = rare.groupBy("__row").agg(
+            F.count("*").alias("__known"),
+            F.sum(F.log10(F.col("count") + PRIOR)).alias("__gain"),
+            F.sum(F.log10("count")).alias("__within"),
+            F.collect_list(F.struct("place", "kind")).alias("__found"),
+        )
         # A word without a count has the prior alone.
         gain = F.coalesce("__gain", F.lit(0.0)) + (F.size("__model.rare") - F.coalesce("__known", F.lit(0))) * float(np.log10(PRIOR))
-        scored = part.join(rare, "__row", "left").withColumn("__gain", gain)
+        classes = F.arrow_udf(follow, "double")("__model.kinds", "__found.place", "__found.kind")
+        scored = part.join(rare, "__row", "left").withColumn("__gain", gain).withColumn("__classes", classes + F.coalesce("__within", F.lit(0.0)))
         return (
             scored.withColumn("n_tokens", F.col("__model.n_tokens"))
             .withColumn("n_known", F.col("__model.n_known") + F.coalesce("__known", F.lit(0)))
             .withColumn("base_score", F.col("__model.base_score") + F.col("__gain"))
-            .withColumn("score", F.col("__model.score") + F.col("__gain"))
+            .withColumn("score", F.col("__model.score") + F.col("__classes"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
-            .drop("__row", "__model", "__known", "__gain")
+            .drop("__row", "__model", "__known", "__gain", "__within", "__found", "__classes")
         )

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import class_model
 from ledgerline.llm.bpe import TextCodec
 from ledgerline.llm.class_model import ClassModel
 from ledgerline.llm.decontamination import common_subsequence, contaminated
@@ -193,3 +194,16 @@ def test_short_items_are_found_between_rare_words(spark):
     found = {(r["doc_id"], r["item_id"]): r for r in found.collect()}
     copies = [found.get((i, i % 4)) for i in range(81)]
     assert all(r and r["covered"] == 1 and r["cosine"] > 0.999 for r in copies)
+
+
+def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "KNOWN_WORDS", 30)
+    monkeypatch.setattr(class_model, "SEED_WORDS", 20)
+    draw = random.Random(9)
+    often, seldom = ([[f"{k}{i}" for i in range(*ends)] for k in "ab"] for ends in ((0, 12), (12, 300)))
+    texts = [" ".join(draw.choice((often if draw.random() < 0.7 else seldom)[j % 2]) for j in range(60)) for _ in range(200)]
+    model = ClassModel(spark.createDataFrame([(t,) for t in texts], "text string"), classes=4)
+    assert model.rare.count() > 500 and model.rare.where("kind is null").count() == 0
+    rows = model.score(spark.createDataFrame([(1, "a0 b50 a60 b70 a1 b1"), (2, "a0 a60 b70 b50 a1 b1")], "doc_id long, text string")).collect()
+    in_turn, mixed = (r["score"] for r in sorted(rows, key=lambda r: r["doc_id"]))
+    assert in_turn > mixed + 2
