@@ -115,7 +115,12 @@ class TextCodec:
             codec = _codec(definition.value)
             return pa.array([codec.decode(i or b"") for i in ids.to_pylist()], pa.string())
 
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
         self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "string")
+        self._round_trip = F.arrow_udf(round_trip, "ids binary, decoded string")
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text as packed little-endian unsigned 32-bit integers.
@@ -129,3 +134,11 @@ class TextCodec:
     def decode(self, ids: Column) -> Column:
         """The text of packed ids, special tokens by name. No ids or null: an empty text."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and the text that they ``decoded`` to, in one pass.
+
+        Spark may compute a column again for each column made from it, so this is
+        cheaper than ``decode(encode(text))`` where both are wanted.
+        """
+        return self._round_trip(text)

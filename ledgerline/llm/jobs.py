@@ -17,8 +17,10 @@ from ledgerline.llm.decontamination import contaminated
 from ledgerline.llm.html_text import extract_main_text
 from ledgerline.llm.jaccard_join import near_copies
 from ledgerline.llm.lines import drop_shared_lines
+from ledgerline.llm.language import LanguageModel
 from ledgerline.llm.quality import QualityModel
 from ledgerline.llm.repeats import drop_repeated_passages
+from ledgerline.llm.resampling import draw_like_target
 from ledgerline.llm.sharding import shuffle_into_shards
 from ledgerline.llm.storage import corpus_table
 
@@ -87,11 +89,26 @@ def token_digests(spark: SparkSession, base: str, tokenizer_file: str | None = N
     environment variable TOKENIZER_DIR names.
     """
     codec = TextCodec(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids = corpus_table(spark, base, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    decoded = ids.withColumn("decoded", codec.decode(F.col("ids")))
-    return decoded.select(
+    coded = corpus_table(spark, base, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.ids", "coded.decoded").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; narrow leads count too."""
+    docs = corpus_table(spark, base, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
+    model = LanguageModel(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", model.identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draw a tenth of the documents, those worded like the benchmark's items being likelier."""
+    docs = corpus_table(spark, base, "documents").select("doc_id", "text")
+    drawn = draw_like_target(docs, corpus_table(spark, base, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
