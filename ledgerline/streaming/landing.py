@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.catalog import TABLES
+from ledgerline.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1,
@@ -23,12 +24,11 @@ def file_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     """Stream table ``name`` with its declared schema.
 
     ``source`` is a landing folder whose Parquet files arrive over time; without
-    it, the stored ``<name>.parquet`` file in ``base`` is streamed.
+    it, the stored table ``<name>.parquet`` in ``base`` is streamed, be it one file or a folder.
     """
     reader = spark.readStream.schema(TABLES[name].schema).option("maxFilesPerTrigger", files_per_batch)
-    if source is not None:
-        return reader.parquet(source)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    # As a pattern (braces with one choice), the path may name a file; a plain path must be a folder.
+    return reader.parquet(source or table_path(base, f"{{{name}}}"))
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:

@@ -53,3 +53,12 @@ def test_ticket_counts_with_tickets_before_bookings(spark, odd_dir, tmp_path):
                                     "booking_reference")
             .groupBy("flight_number", "departure_time").agg(F.count("*").alias("tickets")))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "counts")
+
+
+def test_tables_stored_as_folders_are_streamed(spark, small_dir, tmp_path):
+    for name in ("reservations", "reservation_passengers", "appointments"):
+        read_table(spark, small_dir, name, distinct=False).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.stream_booking_ingest, jobs.stream_flight_bookings, jobs.stream_appointment_conflicts):
+        from_file = rows_of_spark(job(spark, small_dir))
+        assert from_file
+        assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), from_file, job.__name__)
