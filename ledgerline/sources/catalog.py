@@ -1,4 +1,4 @@
-"""Declared shape of the twelve stored tables.
+"""Declared shape of the stored tables.
 
 Each table has a Spark schema, a primary key, the columns that must be filled,
 and the declared length of its text columns. The files carry plain strings, so
@@ -141,6 +141,21 @@ _SPECS = [
         key=("appointment_id", "treatment_name", "dentist_license"),
         lengths={"treatment_name": 50, "dentist_license": 15},
     ),
+    TableSpec(
+        "patients", "accounts",
+        _schema(("first_name", S), ("last_name", S), ("date_of_birth", T.DateType()), ("email", S),
+                ("phone_number", S), ("address", S)),
+        key=("phone_number",),
+        optional=("email",),
+        lengths={"phone_number": 15, "email": 50},
+    ),
+    TableSpec(
+        "patient_payments", "accounts",
+        _schema(("patient_phone", S), ("payment_date", T.DateType()), ("payment_amount", T.DecimalType(9, 2)),
+                ("payment_method", S)),
+        key=("patient_phone", "payment_date"),
+        lengths={"patient_phone": 15, "payment_method": 20},
+    ),
 ]
 
 TABLES: dict[str, TableSpec] = {s.name: s for s in _SPECS}

@@ -10,7 +10,7 @@ time.tzset()
 TABLE_NAMES = [
     "airports", "aircrafts", "routes", "flightschedule", "passengers", "reservations",
     "reservation_passengers", "dentists", "treatments", "dentist_specialties", "appointments",
-    "appointment_treatments",
+    "appointment_treatments", "patients", "patient_payments",
 ]
 
 
