@@ -6,11 +6,13 @@ of the first few. Documents are indexed by these:
 
 - A shingle that only one document has leads to no partner and is not indexed.
 - A rare one (two documents) is indexed by itself.
-- Frequent shingles would each lead to many wrong partners. A document whose rare
-  shingles are too few extends its prefix over all the frequent ones, which are
-  dealt into parts by hash, and is indexed by the combination of all shingles
-  in a part. There are more parts than similar documents can differ in, so such
-  documents agree in one part at least.
+- Frequent shingles would each lead to many wrong partners, so only combinations of
+  them are indexed. Of a small document these are all pairs in its prefix, which is
+  one shingle longer for it: similar documents then share two of its shingles.
+- A large document has too many pairs. Its prefix is extended over all its frequent
+  shingles, which are dealt into parts by hash, and each part is one combination.
+  There are more parts than similar documents can differ in, so such documents
+  agree in one part at least.
 
 Documents that meet in the index are then compared exactly, shingle by shingle.
 """
@@ -34,6 +36,9 @@ from ledgerline.llm.words import mix, shingle_hashes, text_blocks, word_hashes
 BLOCK_SETS = 1500
 BLOCK_SHINGLES = 2_000_000
 COLUMNS_AT_ONCE = 2048
+ROWS_AT_ONCE = 256
+#: Sets whose smaller partners have at most so many shingles are indexed by pairs of frequent ones.
+PAIRED_SHINGLES = 64
 
 
 class Prefixes:
@@ -48,9 +53,9 @@ class Prefixes:
     def smallest_partner(self, size: int) -> int:
         return -(-self.percent * size // 100)
 
-    def parts(self, level: int) -> int:
-        """One more than the shingles in which two similar sets can differ, the smaller being in ``level``."""
-        return (100 - self.percent) * (self.levels[level + 1] - 1) // self.percent + 1
+    def may_differ(self, level: int) -> int:
+        """In how many shingles two similar sets can differ at most, the smaller being in ``level``."""
+        return (100 - self.percent) * (self.levels[level + 1] - 1) // self.percent
 
     def entries(self, shingles: np.ndarray, seen: np.ndarray) -> np.ndarray | None:
         """Index entries of one set; None if it has too many shingles of its own to have a partner."""
@@ -62,16 +67,33 @@ class Prefixes:
         if len(rare) == room:
             return rare
         frequent, found = shingles[seen > 2], [rare]
-        low, high = np.searchsorted(self.levels, [self.smallest_partner(len(shingles)), len(shingles)], "right") - 1
-        for level in range(low, high + 1):
-            parts = self.parts(level)
-            part = (mix(frequent) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(frequent[order])])
-            ends = np.searchsorted(part[order], np.arange(parts + 1))
-            found.append(mix(mix(sums[ends[1:]] - sums[ends[:-1]]) + np.uint64(level << 32) + np.arange(parts).astype(np.uint64)))
+        least = self.smallest_partner(len(shingles))
+        if least <= PAIRED_SHINGLES:
+            found.append(self._pairs(frequent[: room - len(rare) + 1]))
+        if least < 2:  # sets this small may share a single shingle
+            found.append(mix(frequent[: room - len(rare)] + np.uint64(2)))
+        if len(shingles) > PAIRED_SHINGLES:
+            low, high = np.searchsorted(self.levels, [max(least, PAIRED_SHINGLES + 1), len(shingles)], "right") - 1
+            found += [self._parts(frequent, level) for level in range(low, high + 1)]
         return np.concatenate(found)
 
+    def _pairs(self, frequent: np.ndarray) -> np.ndarray:
+        first, second = np.triu_indices(len(frequent), 1)
+        return mix(mix(frequent[first]) + frequent[second])
+
+    def _parts(self, frequent: np.ndarray, level: int) -> np.ndarray:
+        differ = self.may_differ(level)
+        parts = differ + 2 + differ // 4
+        part = (mix(frequent) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(frequent[order])])
+        ends = np.searchsorted(part[order], np.arange(parts + 1))
+        entries = mix(mix(sums[ends[1:]] - sums[ends[:-1]]) + np.uint64(level << 32) + np.arange(parts).astype(np.uint64))
+        # Each shingle in which two sets differ spoils one part at most. A set that fills more parts than
+        # that agrees with its partner in a filled one; empty parts would lead to every set of its size.
+        filled = np.diff(ends) > 0
+        return entries[filled] if filled.sum() > differ else entries
+
 
 def _shingle_sets(texts: pa.Array, words: int):
     """Yield the sorted distinct shingle hashes of each text."""
@@ -97,11 +119,15 @@ def _groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         member[rows[a:b], column[a:b] - start] = 1
         common += member @ member.T
     sizes = np.array([len(s) for s in sets])
-    linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
-    np.fill_diagonal(linked, True)
+    linked = np.eye(len(sets), dtype=bool)
+    some = [slice(i, i + ROWS_AT_ONCE) for i in range(0, len(sets), ROWS_AT_ONCE)]  # bounds the wide integers below
+    for rows in some:
+        shared = common[rows].astype(np.int64)
+        linked[rows] |= 100 * shared >= percent * (sizes[rows, None] + sizes - shared)
+    del common
     first = np.arange(len(sets))
     while True:
-        reached = np.where(linked, first, len(sets)).min(1)
+        reached = np.concatenate([np.where(linked[rows], first, len(sets)).min(1) for rows in some])
         reached = reached[reached]
         if (reached == first).all():
             return first

@@ -13,7 +13,7 @@ from ledgerline.llm.class_model import ClassModel
 from ledgerline.llm.decontamination import common_subsequence, contaminated
 from ledgerline.llm.fingerprints import containment, distinct_shingles, fingerprint, merged, resemblance
 from ledgerline.llm.html_text import main_text
-from ledgerline.llm.jaccard_join import near_copies
+from ledgerline.llm.jaccard_join import Prefixes, near_copies
 from ledgerline.llm.lines import drop_shared_lines
 from ledgerline.llm.quality import QualityModel
 from ledgerline.llm.repeats import drop_repeated_passages
@@ -58,6 +58,26 @@ def test_near_copies_are_grouped_like_all_pairs(docs, words, percent):
     assert got == plain.near_copy_groups(_texts(), words, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_of_frequent_shingles_meet_only_if_similar(percent):
+    draw = np.random.Generator(np.random.PCG64(1))
+    prefixes = Prefixes(percent)
+    entries = lambda shingles: set(prefixes.entries(np.unique(shingles), np.full(len(np.unique(shingles)), 3)).tolist())
+    fresh = lambda size: draw.integers(0, 1 << 63, size).astype(np.uint64)
+    for size in (5, 8, 20, 64, 65, 80, 200, 600):
+        own = [entries(fresh(size)) for _ in range(100)]
+        assert len(set().union(*own)) == sum(map(len, own))
+        for _ in range(60):
+            whole = fresh(size)
+            # The most shingles that may be left out, put in, or exchanged.
+            out = size - -(-percent * size // 100)
+            new = 100 * size // percent - size
+            both = (100 - percent) * size // (100 + percent)
+            draw.shuffle(whole)
+            for other in (whole[out:], np.append(whole, fresh(new)), np.append(whole[both:], fresh(both))):
+                assert entries(whole) & entries(other)
+
+
 def test_shared_lines_stay_in_one_document(docs):
     rows = drop_shared_lines(docs, cell_bits=CELLS).collect()
     assert {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["text"] or "") for r in rows} == plain.without_shared_lines(_texts())
