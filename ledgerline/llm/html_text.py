@@ -36,8 +36,14 @@ ASIDE_NAMES = set(
     "comment comments respond replies disqus cookie cookies consent notice notices alert popup modal overlay newsletter subscribe "
     "subscription signup login search share sharing social related recommended recommendations widget pagination pager skip".split()
 )
-#: Names of adverts and comments, which are no part of the article even where they stand inside it.
-NEVER_TEXT = re.compile(r"(?:ads?|adverts?|advertisement|advertising|sponsored|comments?|respond|replies|disqus)(?:[-_](?:area|banner|box|container|form|list|section|slot|thread|unit|wrapper|\d+))*")
+#: Names of what is no part of the article even where it stands inside it, and words that may stand beside them.
+NEVER_TEXT = set(
+    "ad ads advert adverts advertisement advertising sponsored promo comment comments respond replies disqus "
+    "sidebar notice notices newsletter subscribe cookie cookies breadcrumb breadcrumbs".split()
+)
+PLACES = set("area banner block body box container entry form inline item list message page reader section site slot thread unit user widget wrapper".split())
+#: Elements of a page's head; any other begins the body.
+IN_HEAD = set("base basefont bgsound link meta noscript script style template title".split())
 
 
 class Node:
@@ -54,17 +60,27 @@ def _named_beside(attributes: str) -> bool:
     return any(w in ASIDE_NAMES for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
 
 
+def _never_text(label: str) -> bool:
+    """Whether a class such as user-comments or ad-slot-2 names a comment, advert or notice and nothing else."""
+    words = [w for w in re.split(r"[-_\d]+", label) if w]
+    return any(w in NEVER_TEXT for w in words) and all(w in NEVER_TEXT or w in PLACES for w in words)
+
+
 def _set_aside(name: str, attributes: str, inside_article: bool) -> bool:
     """Inside an article most names prove nothing: an entry-header holds its title."""
     if name in ASIDE or name == "header" and not inside_article or HIDDEN.search(attributes):
         return True
     if inside_article or name in ("article", "main"):
-        return any(NEVER_TEXT.fullmatch(w) for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
+        return any(_never_text(w) for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
     return _named_beside(attributes)
 
 
 def parse(page: str) -> Node:
-    """The page's elements, without those beside the article; strings are text."""
+    """The page's elements, without those beside the article; strings are text.
+
+    An element beside the article is read like any other, so it ends where the rules of
+    HTML end it, with or without an end tag. Its parent just doesn't list it.
+    """
     root = Node("html", None)
     top, at = root, 0
     page_end = len(page)
@@ -86,9 +102,13 @@ def parse(page: str) -> Node:
             if node is not root and node.name == name:
                 top = node.parent
             continue
-        if name in ("html", "body") or name == "head":
-            if name != "head":
-                continue
+        node = top
+        while node is not root and node.name != "head":
+            node = node.parent
+        if node is not root and name not in IN_HEAD:
+            top = node.parent
+        if name in ("html", "body"):
+            continue
         if name in CLOSES_P or name in ENDS:
             node, wanted, barriers = top, ENDS.get(name, ("p",)), BARRIERS.get(name, {"td", "th", "li", "button"})
             while node is not root and node.name not in barriers:
@@ -99,37 +119,19 @@ def parse(page: str) -> Node:
         ancestors, node = False, top
         while node is not root and not ancestors:
             ancestors, node = node.name in ("article", "main"), node.parent
-        if name not in VOID and _set_aside(name, tag[3], ancestors):
-            at = _after(page, at, name)
+        if name in RAW:
+            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            at = end.end() if end else page_end
             continue
         node = Node(name, top)
         node.beside = ancestors and _named_beside(tag[3])
-        top.kids.append(node)
+        if name in VOID or not _set_aside(name, tag[3], ancestors):
+            top.kids.append(node)
         if name not in VOID and not tag[3].endswith("/"):
             top = node
     return root
 
 
-def _after(page: str, at: int, name: str) -> int:
-    """The position after the element ``name`` that opened just before ``at``."""
-    if name in RAW:
-        end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-        return end.end() if end else len(page)
-    depth = 1
-    while depth and (tag := TOKEN.search(page, at)):
-        at = tag.end()
-        if not tag[2]:
-            continue
-        found = tag[2].lower()
-        if name == "head" and found == "body":
-            return tag.start()
-        if found == name:
-            depth += -1 if tag[1] else 1
-        elif found in RAW and not tag[1]:
-            at = _after(page, at, found)
-    return len(page) if depth else at
-
-
 def _measure(root: Node) -> list[Node]:
     """Count characters and tags from the leaves up; return the elements in page order."""
     order, stack = [], [root]

@@ -151,6 +151,12 @@ def test_a_table_of_one_short_text_has_one_shingle(spark, text):
         ("<script>var a='</p>';</script><div><p>" + "Long text. " * 30 + "</p><p>End.</p></div><ul><li><a href=a>x</a><li><a href=b>y</a></ul>", ("Long text. " * 30) + "End."),
         ("<article><header class='entry-header'><h1><a href=/a>Title</a></h1></header><div class='share-price'>Up 3 %.</div><div id=search-results><p>Two found.</p></div><p>Text.</p></article>", "Title Up 3 %. Two found. Text."),
         ("<article class='post comments-open'><p>Text.</p><div class='social-share'><a href=a>Post</a> <a href=b>Mail</a></div><div class='ad-slot-2'>Buy</div><p>End.</p></article>", "Text. End."),
+        # Elements beside the article end without an end tag where HTML ends them.
+        ("<article><p class='notice'>Cookies.<p>First paragraph.</p><ul><li class=ad>Buy<li>One<li>Two</ul></article>", "First paragraph. One Two"),
+        ("<div><p class='menu'>Home<p>" + "Long text. " * 30 + "<div class=sidebar>Other</div></div>", ("Long text. " * 30).strip()),
+        ("<table><tr><td class=ad>Buy<td>" + "Words here. " * 30 + "</table><nav><a href=a>x</a>", ("Words here. " * 30).strip()),
+        ("<head><title>T</title><meta name=a><p>Text without a body.", "Text without a body."),
+        ("<article><p>Text.<div class=newsletter>Join</div><div class='site-notice'>Note</div><div class=sidebar>Side</div><div class='user-comments'><p>Me too</div><ol><li class='comment-list-item'>First!</ol><p class='notice-period'>Ten days.</article>", "Text. Ten days."),
     ],
 )
 def test_main_text_of_pages(page, text):
