@@ -99,20 +99,20 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
     return own
 
 
-def _count_pairs(texts: DataFrame, numbers, width: int, height: int, dtype: type = np.int64) -> np.ndarray:
-    """How often number b follows number a; ``numbers`` turns hashes into (first, second) numbers."""
+def _count_pairs(ranked: DataFrame, numbers, width: int, height: int, dtype: type = np.int64) -> np.ndarray:
+    """How often number b follows number a; ``numbers`` turns the ranks of neighbours into (first, second) numbers."""
 
     def count(batches) -> np.ndarray:
         out = np.zeros(width * height, np.int32)
         for batch in batches:
-            for _, data, offsets in text_blocks(batch["text"]):
-                hashes, _ = _tokens(data, offsets)
-                # A text starts after an END, whichever text came before.
-                for cells in numbers(np.concatenate([[END], hashes[:-1]]), hashes):
+            for size, ranks in zip(batch["size"].to_pylist(), batch["ranks"]):
+                ranks = np.frombuffer(pa.decompress(ranks.as_buffer(), 4 * size, codec="zstd"), np.int32)
+                # A block ends with an END, which also stands before its first text.
+                for cells in numbers(np.roll(ranks, 1), ranks):
                     np.add.at(out, cells, 1)
         return out
 
-    return combine_arrays(texts, count, np.add, width * height, dtype).reshape(width, height)
+    return combine_arrays(ranked, count, np.add, width * height, dtype).reshape(width, height)
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,20 +140,29 @@ class ClassModel:
         vocabulary = self.vocabulary = training.sparkSession.sparkContext.broadcast(Vocabulary(hashes))
         seeds = min(SEED_WORDS, len(hashes))
 
-        def seed_pairs(first, second):
-            a, b = vocabulary.value.rank(first), vocabulary.value.rank(second)
+        def rank(batches):
+            for batch in batches:
+                for _, data, offsets in text_blocks(batch["text"]):
+                    ranks = vocabulary.value.rank(_tokens(data, offsets)[0]).astype(np.int32)
+                    packed = pa.compress(ranks.tobytes(), codec="zstd", asbytes=True)
+                    yield pa.RecordBatch.from_pydict({"size": pa.array([len(ranks)], pa.int64()), "ranks": pa.array([packed], pa.binary())})
+
+        # Every later pass reads these ranks, not the texts.
+        ranked = stored(texts.mapInArrow(rank, "size bigint, ranks binary"), "word-ranks")
+
+        def seed_pairs(a, b):
             both = (a >= 0) & (a < seeds) & (b >= 0) & (b < seeds)
             yield a[both] * seeds + b[both]
 
         kinds = np.full(len(hashes) + 1, -1)  # the last entry stands for words of no rank
-        kinds[:seeds] = exchange_classes(_count_pairs(texts, seed_pairs, seeds, seeds).astype(np.float64), classes)
+        kinds[:seeds] = exchange_classes(_count_pairs(ranked, seed_pairs, seeds, seeds).astype(np.float64), classes)
         rare, rare_pairs = self._rare_words(texts)
         for _ in range(ROUNDS):
-            kinds, rare = self._choose(texts, kinds, rare, rare_pairs, classes)
+            kinds, rare = self._choose(ranked, kinds, rare, rare_pairs, classes)
         self.rare = rare.select("word", "count", "kind")
 
         def class_pairs(first, second):
-            a, b = kinds[vocabulary.value.rank(first)], kinds[vocabulary.value.rank(second)]
+            a, b = kinds[first], kinds[second]
             both = (a >= 0) & (b >= 0)
             yield a[both] * classes + b[both]
 
@@ -167,7 +176,7 @@ class ClassModel:
                 np.add.at(out, own[row] * classes + kinds[rank], 1)
             return out
 
-        steps = _count_pairs(texts, class_pairs, classes, classes).astype(np.float64)
+        steps = _count_pairs(ranked, class_pairs, classes, classes).astype(np.float64)
         steps += combine_arrays(rare.select("before", "after", "kind"), rare_steps, np.add, classes * classes, np.int64).reshape(classes, classes)
         first, second = (self.rare.select(F.col("word").alias(side), F.col("kind").alias(f"{side}_kind")) for side in ("first", "second"))
         for row in rare_pairs.join(first, "first").join(second, "second").groupBy("first_kind", "second_kind").count().collect():
@@ -203,13 +212,12 @@ class ClassModel:
         pairs = found.where("previous is not null").select(F.col("previous").alias("first"), F.col("word").alias("second"))
         return stored(words.withColumn("kind", F.lit(None).cast("int")), "rare-words"), stored(pairs, "rare-pairs")
 
-    def _choose(self, texts: DataFrame, kinds: np.ndarray, rare: DataFrame, rare_pairs: DataFrame, classes: int) -> tuple[np.ndarray, DataFrame]:
+    def _choose(self, ranked: DataFrame, kinds: np.ndarray, rare: DataFrame, rare_pairs: DataFrame, classes: int) -> tuple[np.ndarray, DataFrame]:
         """Let every word take the class whose words have neighbours most like its own."""
-        vocabulary, known = self.vocabulary, len(kinds) - 1
+        known = len(kinds) - 1
 
-        def contexts(first, second):
+        def contexts(a, b):
             """Classes before a word in the first columns, after it in the others."""
-            a, b = vocabulary.value.rank(first), vocabulary.value.rank(second)
             use = (b >= 0) & (kinds[a] >= 0)
             yield b[use] * 2 * classes + kinds[a[use]]
             use = (a >= 0) & (kinds[b] >= 0)
@@ -225,7 +233,7 @@ class ClassModel:
                 np.add.at(out, rank * 2 * classes + own[row], 1)
             return out
 
-        around = _count_pairs(texts, contexts, known, 2 * classes, np.float32)
+        around = _count_pairs(ranked, contexts, known, 2 * classes, np.float32)
         around += combine_arrays(rare.where("kind is not null").select("before", "after", "kind"), beside_rare, np.add, known * 2 * classes, np.float32).reshape(known, 2 * classes)
         table = np.full((classes, 2 * classes), PRIOR)
         for kind in range(classes):

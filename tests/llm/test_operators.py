@@ -1,7 +1,9 @@
 """Corpus operators on small made-up texts, compared with plain versions."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -233,3 +235,17 @@ def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
     rows = model.score(spark.createDataFrame([(1, "a0 b50 a60 b70 a1 b1"), (2, "a0 a60 b70 b50 a1 b1")], "doc_id long, text string")).collect()
     in_turn, mixed = (r["score"] for r in sorted(rows, key=lambda r: r["doc_id"]))
     assert in_turn > mixed + 2
+
+
+def test_base_scores_equal_plain_counts(spark, docs):
+    texts = _texts()
+    counts = Counter(w for _, t in texts for w in [*plain.words(t), "\n"])
+    model = ClassModel(docs, classes=4)
+    assert (model.tokens, model.distinct) == (counts.total(), len(counts))
+    new = [(1, "And w1 w2 never-seen"), (2, None), (3, " \n")]
+    share = lambda w: math.log10((counts[w] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)))
+    got = {r["doc_id"]: r for r in model.score(docs.select("doc_id", "text").union(spark.createDataFrame(new, "doc_id long, text string").where("doc_id > 0").selectExpr("-doc_id", "text"))).collect()}
+    for d, t in [*texts, *((-d, t) for d, t in new)]:
+        tokens = [*plain.words(t), "\n"]
+        assert (got[d]["n_tokens"], got[d]["n_known"]) == (len(tokens), sum(w in counts for w in tokens))
+        assert got[d]["base_score"] == pytest.approx(sum(map(share, tokens)), rel=1e-9)
