@@ -2,7 +2,7 @@
 
 Each ``sql/<job>.sql`` file computes the same result as the job of that name
 over the stored tables registered as views. Tests run both and compare. A
-file may include the shared seat-map fragment as ``{{seat_map}}``.
+file may include a shared fragment, as ``{{seat_map}}``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ def _fragment(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
-    for frag in ("seat_map", "appointments"):
+    for frag in ("seat_map", "appointments", "billing_entries"):
         text = text.replace("{{" + frag + "}}", "(" + _fragment(frag) + ")")
     return text
 

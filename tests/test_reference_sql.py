@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import airline_reports, calendar, checks, dental, journeys, loads, maintenance, rebooking, schedule, ticketing, tidy
+from ledgerline.plans import airline_reports, billing, calendar, checks, dental, journeys, loads, maintenance, rebooking, schedule, ticketing, tidy
 from ledgerline.plans.reference_sql import reference_sql
 from ledgerline.streaming import jobs as streams
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -77,6 +77,8 @@ JOBS = {
     "route_load_factors": airline_reports.route_load_factors,
     "aircraft_turnaround_gaps": airline_reports.aircraft_turnaround_gaps,
     "schedule_appointment_requests": calendar.schedule_appointment_requests,
+    "patient_statement_run": billing.patient_statement_run,
+    "overdue_patient_balances": billing.overdue_patient_balances,
     "open_appointment_slots": calendar.open_appointment_slots,
     "earliest_arrivals": journeys.earliest_arrivals,
     "connecting_itineraries": journeys.connecting_itineraries,
