@@ -79,6 +79,25 @@ def _hashes(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
+def _shared(rows: DataFrame, column: str, cell_bits: int):
+    """Condition that holds for each hash in ``column`` that other rows have too, and for very few others.
+
+    Different hashes in one cell of a filter look shared. Those that pass the first
+    filter are counted again in another, where the cells are dealt anew; otherwise
+    the false ones would grow with the square of the corpus.
+    """
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    first = broadcast(count_seen(rows.select(column), lambda batch: [_hashes(batch[column])], cell_bits))
+    passed = F.arrow_udf(lambda column: pa.array(first.value.times(_hashes(column)) > 1), "boolean")(column)
+    second = broadcast(count_seen(rows.select(column).where(passed), lambda batch: [mix(_hashes(batch[column]))], cell_bits))
+
+    def both(column: pa.Array) -> pa.Array:
+        hashes = _hashes(column)
+        return pa.array((first.value.times(hashes) > 1) & (second.value.times(mix(hashes)) > 1))
+
+    return F.arrow_udf(both, "boolean")(column)
+
+
 def _cut(length: int):
     def cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
         kept, removed, spans = [], [], []
@@ -141,9 +160,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     place = F.col("text_id").bitwiseXOR(F.shiftleft(F.col("first").cast("long"), 40))
     kinds = stored(found.groupBy("anchor", "run").agg(F.count("*").alias("times"), F.min(place).alias("place")), "run-kinds")
     # One anchor can have a large share of all runs, so a filter tells where runs differ, not a join.
-    mixed = broadcast(count_seen(kinds.select("anchor"), lambda batch: [_hashes(batch["anchor"])], cell_bits))
-    differs = F.arrow_udf(lambda anchors: pa.array(mixed.value.times(_hashes(anchors)) > 1), "boolean")
-    compared = stored(kinds.where(differs("anchor")).select("run", "times", "place"), "compared-runs")
+    compared = stored(kinds.where(_shared(kinds, "anchor", cell_bits)).select("run", "times", "place"), "compared-runs")
     chosen = broadcast(count_seen(compared.select("place"), lambda batch: [_hashes(batch["place"])], cell_bits))
 
     step = max(length // 50, 1)  # passages in a block
@@ -172,8 +189,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     texts = texts.select("text_id", "text")
     parts = texts.mapInArrow(blocks, "run bigint, block int, core bigint, whole bigint").groupBy("core", "whole")
     parts = stored(parts.agg(F.count("*").alias("times"), F.min("run").alias("run"), F.min("block").alias("block")), "passage-blocks")
-    split = broadcast(count_seen(parts.select("core"), lambda batch: [_hashes(batch["core"])], cell_bits))
-    between = F.arrow_udf(lambda cores: pa.array(split.value.times(_hashes(cores)) > 1), "boolean")("core")
+    between = _shared(parts, "core", cell_bits)
     block_place = F.col("run").bitwiseXOR(F.shiftleft(F.col("block").cast("long"), 58))
     open_blocks = broadcast(count_seen(parts.where(between).select(block_place.alias("place")), lambda batch: [_hashes(batch["place"])], cell_bits))
 
