@@ -30,6 +30,9 @@ from ledgerline.llm.seen import CELL_BITS, count_seen
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import mix, span_hashes, text_blocks
 
+#: Texts are read in blocks of about this many bytes: a block's arrays take some 80 times as much.
+_BLOCK = 1 << 18
+
 
 def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the string of ``length`` bytes at each position that has one."""
@@ -80,7 +83,7 @@ def _hashes(column: pa.Array) -> np.ndarray:
 
 
 def _shared(rows: DataFrame, column: str, cell_bits: int):
-    """Condition that holds for each hash in ``column`` that other rows have too, and for very few others.
+    """Test that is true for each hash in ``column`` that other rows have too, and for very few others.
 
     Different hashes in one cell of a filter look shared. Those that pass the first
     filter are counted again in another, where the cells are dealt anew; otherwise
@@ -88,14 +91,17 @@ def _shared(rows: DataFrame, column: str, cell_bits: int):
     """
     broadcast = rows.sparkSession.sparkContext.broadcast
     first = broadcast(count_seen(rows.select(column), lambda batch: [_hashes(batch[column])], cell_bits))
-    passed = F.arrow_udf(lambda column: pa.array(first.value.times(_hashes(column)) > 1), "boolean")(column)
-    second = broadcast(count_seen(rows.select(column).where(passed), lambda batch: [mix(_hashes(batch[column]))], cell_bits))
 
-    def both(column: pa.Array) -> pa.Array:
-        hashes = _hashes(column)
-        return pa.array((first.value.times(hashes) > 1) & (second.value.times(mix(hashes)) > 1))
+    def passed(batch):
+        hashes = _hashes(batch[column])
+        yield mix(hashes[first.value.times(hashes) > 1])
+
+    second = broadcast(count_seen(rows.select(column), passed, cell_bits))
+    return lambda hashes: (first.value.times(hashes) > 1) & (second.value.times(mix(hashes)) > 1)
+
 
-    return F.arrow_udf(both, "boolean")(column)
+def _condition(test):
+    return F.arrow_udf(lambda column: pa.array(test(_hashes(column))), "boolean")
 
 
 def _cut(length: int):
@@ -132,7 +138,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     """
 
     def anchors(batch):
-        for _, data, offsets in text_blocks(batch["text"]):
+        for _, data, offsets in text_blocks(batch["text"], _BLOCK):
             yield _runs(data, offsets, length)[4]
 
     broadcast = docs.sparkSession.sparkContext.broadcast
@@ -140,7 +146,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
 
     def runs(batches):
         for batch in batches:
-            for start, data, offsets in text_blocks(batch["text"]):
+            for start, data, offsets in text_blocks(batch["text"], _BLOCK):
                 found = _runs(data, offsets, length)
                 often = seen.value.times(found[4]) > 1
                 document, first, count, back, anchor = (x[often] for x in found)
@@ -160,7 +166,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     place = F.col("text_id").bitwiseXOR(F.shiftleft(F.col("first").cast("long"), 40))
     kinds = stored(found.groupBy("anchor", "run").agg(F.count("*").alias("times"), F.min(place).alias("place")), "run-kinds")
     # One anchor can have a large share of all runs, so a filter tells where runs differ, not a join.
-    compared = stored(kinds.where(_shared(kinds, "anchor", cell_bits)).select("run", "times", "place"), "compared-runs")
+    differs = _condition(_shared(kinds, "anchor", cell_bits))
+    compared = stored(kinds.where(differs("anchor")).select("run", "times", "place"), "compared-runs")
     chosen = broadcast(count_seen(compared.select("place"), lambda batch: [_hashes(batch["place"])], cell_bits))
 
     step = max(length // 50, 1)  # passages in a block
@@ -168,7 +175,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     def compared_runs(batches):
         """(bytes, offsets, document, first passage, least and greatest distance to the anchor, run hash) for each block of texts."""
         for batch in batches:
-            for start, data, offsets in text_blocks(batch["text"]):
+            for start, data, offsets in text_blocks(batch["text"], _BLOCK):
                 document, first, count, back, _ = _runs(data, offsets, length)
                 place = _hashes(batch["text_id"])[document + start] ^ (first - offsets[document] << 40).view(np.uint64)
                 one = chosen.value.times(place) > 0
@@ -189,9 +196,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, cell_bits: int =
     texts = texts.select("text_id", "text")
     parts = texts.mapInArrow(blocks, "run bigint, block int, core bigint, whole bigint").groupBy("core", "whole")
     parts = stored(parts.agg(F.count("*").alias("times"), F.min("run").alias("run"), F.min("block").alias("block")), "passage-blocks")
-    between = _shared(parts, "core", cell_bits)
+    split = _shared(parts, "core", cell_bits)
+    between = _condition(split)("core")
     block_place = F.col("run").bitwiseXOR(F.shiftleft(F.col("block").cast("long"), 58))
-    open_blocks = broadcast(count_seen(parts.where(between).select(block_place.alias("place")), lambda batch: [_hashes(batch["place"])], cell_bits))
+    # The test is made where places are counted: a filter before it would need Python workers of its own.
+    open_places = lambda batch: [_hashes(batch["place"])[split(_hashes(batch["core"]))]]
+    open_blocks = broadcast(count_seen(parts.select("core", block_place.alias("place")), open_places, cell_bits))
 
     def passages(batches):
         for data, _, _, first, low, high, run in compared_runs(batches):
