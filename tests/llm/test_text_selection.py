@@ -83,6 +83,13 @@ def test_draws_equal_a_plain_version(spark, max_words, buckets):
     assert {r["doc_id"]: (r["n_features"], r["weight"], r["score"], r["rank"]) for r in got.collect()} == _plain_draw(docs, target, 25, max_words, buckets, 10, 7)
 
 
+def test_draws_from_many_megabytes(spark):
+    draw = random.Random(15)
+    docs = [(d, " ".join(draw.choices(["Ab", "c", "é1", "zz" * 50], k=40_000))) for d in range(12)]
+    got = draw_like_target(spark.createDataFrame(docs, DOCS).coalesce(1), spark.createDataFrame([("c zz",)], "text string"), 50)
+    assert {r["doc_id"]: (r["n_features"], r["weight"], r["score"], r["rank"]) for r in got.collect()} == _plain_draw(docs, ["c zz"], 50, 1, 10_000, 20, 2024)
+
+
 def test_draws_from_odd_tables(spark):
     none = spark.createDataFrame([], DOCS)
     some = spark.createDataFrame([(None, "a " * 30), (1, "a " * 30), (1, "b " * 30), (2, None)], DOCS)
