@@ -19,14 +19,16 @@ from ledgerline.sources.catalog import TABLES
 from ledgerline.sources.tables import table_path
 
 
-def file_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1,
-                source: str | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, base: str, name: str, source: str | None = None) -> DataFrame:
     """Stream table ``name`` with its declared schema.
 
+    All files that have arrived since the last batch make one batch. Every batch is compared with
+    what is stored, so a batch for each file would cost the square of their number.
+
     ``source`` is a landing folder whose Parquet files arrive over time; without
     it, the stored table ``<name>.parquet`` in ``base`` is streamed, be it one file or a folder.
     """
-    reader = spark.readStream.schema(TABLES[name].schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name].schema)
     # As a pattern (braces with one choice), the path may name a file; a plain path must be a folder.
     return reader.parquet(source or table_path(base, f"{{{name}}}"))
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans.dental import dentist_double_bookings
@@ -62,3 +63,11 @@ def test_tables_stored_as_folders_are_streamed(spark, small_dir, tmp_path):
         from_file = rows_of_spark(job(spark, small_dir))
         assert from_file
         assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), from_file, job.__name__)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_flight_bookings])
+def test_files_that_wait_make_one_batch(spark, small_dir, tmp_path, job):
+    for name in ("reservations", "reservation_passengers", "appointments"):
+        read_table(spark, small_dir, name, distinct=False).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    job(spark, str(tmp_path), target=str(tmp_path / "state"))
+    assert [f for f in os.listdir(tmp_path / "state" / "_checkpoint" / "commits") if f.isdigit()] == ["0"]
