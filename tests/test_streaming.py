@@ -65,7 +65,7 @@ def test_tables_stored_as_folders_are_streamed(spark, small_dir, tmp_path):
         assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), from_file, job.__name__)
 
 
-@pytest.mark.parametrize("job", [jobs.stream_flight_bookings, jobs.stream_appointment_conflicts])
+@pytest.mark.parametrize("job", [jobs.stream_flight_bookings, jobs.stream_appointment_conflicts, jobs.stream_booking_ingest])
 def test_files_that_wait_make_one_batch(spark, small_dir, tmp_path, job):
     for name in ("reservations", "reservation_passengers", "appointments"):
         read_table(spark, small_dir, name, distinct=False).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
