@@ -11,9 +11,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.functions.time import MICROS_PER_DAY
+from ledgerline.functions.time import MICROS_PER_DAY, wall_micros
 from ledgerline.operators.integrity import decimal_overflow, orphan_values, union_all
-from ledgerline.operators.overlaps import overlap_counts
+from ledgerline.operators.overlaps import HIGH, LOW, overlap_counts
+from ledgerline.session import scratch_path
 from ledgerline.sources.catalog import AIRLINE_TABLES, DECIMAL_LIMITS, DENTAL_TABLES, TABLES
 from ledgerline.sources.tables import read_table
 
@@ -69,21 +70,37 @@ def _any(exprs):
     return reduce(lambda a, b: a | b, exprs)
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _with_period(appointments: DataFrame) -> DataFrame:
+    """Add the period's bounds as ``_lo`` and ``_hi`` microseconds, NULL bounds as unbounded."""
+    lo, hi = wall_micros(F.col("appointment_period.lo")), wall_micros(F.col("appointment_period.hi"))
+    return appointments.withColumns({"_lo": F.coalesce(lo, F.lit(LOW)), "_hi": F.coalesce(hi, F.lit(HIGH))})
+
+
 def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-01-01",
                  raw: dict[str, DataFrame] | None = None) -> tuple[DataFrame, list[tuple[str, str, str]]]:
     """Distinct rows of ``name`` with one boolean column per rule, and the (kind, rule, column) list.
 
     Rules on a row's own values are expressions in one projection. Rules that
     need other rows (repeated keys, references, overlaps) are each one left
-    join against a distinct, pre-aggregated set of offending keys, so a
-    table is de-duplicated once and every rule adds at most one join.
+    join against a distinct, pre-aggregated set of offending keys.
+
+    The distinct rows and each set of offending keys are stored first. So a
+    table is de-duplicated once, rules read only the columns they need, and
+    Spark knows which sets are small enough to be joined without moving the table.
     """
     raw = raw or {}
     get_raw = lambda t: raw[t] if t in raw else read_table(spark, base, t, distinct=False)
     spec = TABLES[name]
     stored = get_raw(name)
     cols = stored.columns
-    rows = stored.distinct()
+    rows = _written(stored.distinct(), f"distinct-{name}")
     rules: list[tuple[str, str, str]] = []
     exprs = []
 
@@ -110,7 +127,7 @@ def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-0
 
     def join_flag(kind, rule, offenders: DataFrame, on: list[str]):
         col = add(kind, rule)
-        marked = offenders.select(*on).distinct().withColumn(col, F.lit(True))
+        marked = _written(offenders.select(*on).distinct(), f"offenders-{name}").withColumn(col, F.lit(True))
         return col, marked
 
     repeated = stored.where(~null_key).groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
@@ -122,10 +139,12 @@ def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-0
             col, marked = join_flag("orphan", rule, bad, list(ccols))
             flagged = flagged.join(marked, list(ccols), "left").withColumn(col, F.coalesce(F.col(col), F.lit(False)))
     if name == "appointments":
-        for rule, over in appointment_overlap_rows(rows):
-            col, marked = join_flag("overlap", rule, over.select(F.struct(*cols).alias("_row")), ["_row"])
-            flagged = (flagged.withColumn("_row", F.struct(*cols)).join(marked, "_row", "left")
-                       .drop("_row").withColumn(col, F.coalesce(F.col(col), F.lit(False))))
+        flagged = _with_period(flagged)
+        for key, rule in (("dentist_license", "dentist_overlap"), ("patient_phone", "patient_overlap")):
+            on = [key, "_lo", "_hi"]
+            counted = overlap_counts(_with_period(rows), key, on, MICROS_PER_DAY)
+            col, marked = join_flag("overlap", rule, counted.where(F.col("overlaps") > 0), on)
+            flagged = flagged.join(marked, on, "left").withColumn(col, F.coalesce(F.col(col), F.lit(False)))
     return flagged.select(*cols, *[c for _, _, c in rules]), rules
 
 
@@ -143,21 +162,6 @@ def broken_rules(flagged: DataFrame, rules: list[tuple[str, str, str]]) -> DataF
             .select(*cols, "_t.kind", "_t.rule"))
 
 
-def appointment_overlap_rows(rows: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Appointment rows double-booking a dentist or a patient, in the table's own columns."""
-    from ledgerline.functions.time import wall_micros
-    from ledgerline.operators.overlaps import HIGH, LOW
-
-    valid = rows.where(F.coalesce(F.col("appointment_period.lo") <= F.col("appointment_period.hi"), F.lit(True)))
-    b = valid.withColumn("_lo", F.coalesce(wall_micros(F.col("appointment_period.lo")), F.lit(LOW))).withColumn(
-        "_hi", F.coalesce(wall_micros(F.col("appointment_period.hi")), F.lit(HIGH)))
-    out = []
-    for key, rule in (("dentist_license", "dentist_overlap"), ("patient_phone", "patient_overlap")):
-        counted = overlap_counts(b, key, rows.columns, MICROS_PER_DAY)
-        out.append((rule, counted.where(F.col("overlaps") > 0).select(*rows.columns)))
-    return out
-
-
 def audit_counts(spark: SparkSession, base: str, names=ALL_TABLES, as_of: str = "2026-01-01") -> DataFrame:
     """Distinct violating rows per table and kind, zero for kinds that apply but find nothing."""
     parts = []
