@@ -19,6 +19,7 @@ from ledgerline.llm.jaccard_join import Prefixes, near_copies
 from ledgerline.llm.lines import drop_shared_lines
 from ledgerline.llm.quality import QualityModel
 from ledgerline.llm.repeats import drop_repeated_passages
+from ledgerline.llm.seen import count_repeated
 from ledgerline.llm.sharding import shuffle_into_shards
 from tests.llm import plain
 
@@ -60,6 +61,15 @@ def test_near_copies_are_grouped_like_all_pairs(docs, words, percent):
     assert got == plain.near_copy_groups(_texts(), words, percent)
 
 
+def test_hashes_that_occur_once_do_not_fill_the_filters(spark):
+    draw = np.random.default_rng(5)
+    once, often = (draw.integers(0, 1 << 63, n, np.uint64) * np.uint64(2) for n in (40_000, 60))
+    rows = spark.createDataFrame([(int(h),) for h in np.concatenate([once, often, often]).view(np.int64)], "hash long").repartition(3)
+    seen = count_repeated(rows, lambda batch: [batch["hash"].to_numpy().view(np.uint64)], CELLS)
+    assert (seen.times(often) >= 2).all()
+    assert (seen.times(once) >= 2).mean() < 0.05  # 40,000 hashes in 4,096 cells would all look repeated
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_sets_of_frequent_shingles_meet_only_if_similar(percent):
     draw = np.random.Generator(np.random.PCG64(1))
