@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.functions.time import MICROS_PER_DAY, wall_micros
 from ledgerline.operators.integrity import decimal_overflow, orphan_values, union_all
-from ledgerline.operators.overlaps import HIGH, LOW, overlap_counts
-from ledgerline.session import scratch_path
+from ledgerline.operators.overlaps import HIGH, LOW, overlapped_periods
 from ledgerline.sources.catalog import AIRLINE_TABLES, DECIMAL_LIMITS, DENTAL_TABLES, TABLES
+from ledgerline.sources.sinks import written
 from ledgerline.sources.tables import read_table
 
 ALL_TABLES = AIRLINE_TABLES + DENTAL_TABLES
@@ -70,26 +70,34 @@ def _any(exprs):
     return reduce(lambda a, b: a | b, exprs)
 
 
-def _written(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _with_period(appointments: DataFrame) -> DataFrame:
     """Add the period's bounds as ``_lo`` and ``_hi`` microseconds, NULL bounds as unbounded."""
     lo, hi = wall_micros(F.col("appointment_period.lo")), wall_micros(F.col("appointment_period.hi"))
     return appointments.withColumns({"_lo": F.coalesce(lo, F.lit(LOW)), "_hi": F.coalesce(hi, F.lit(HIGH))})
 
 
+def _distinct_rows(stored: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct rows, with ``_repeated`` telling whether another stored row, be it a copy, has the same key.
+
+    Rows are dealt by their key once, which serves both questions. Rows without
+    a whole key have no partner to meet, so they are dealt by all their values.
+    """
+    cols = stored.columns
+    keyless = _any([F.col(c).isNull() for c in key])
+    dealt = stored.withColumn("_alone", F.when(keyless, F.xxhash64(*cols))).repartition(*key, "_alone")
+    rows = dealt.groupBy(*cols, "_alone").agg(F.count("*").alias("_copies"))
+    same_key = F.sum("_copies").over(Window.partitionBy(*key, "_alone"))
+    return rows.select(*cols, (~keyless & (same_key > 1)).alias("_repeated"))
+
+
 def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-01-01",
                  raw: dict[str, DataFrame] | None = None) -> tuple[DataFrame, list[tuple[str, str, str]]]:
     """Distinct rows of ``name`` with one boolean column per rule, and the (kind, rule, column) list.
 
-    Rules on a row's own values are expressions in one projection. Rules that
-    need other rows (repeated keys, references, overlaps) are each one left
-    join against a distinct, pre-aggregated set of offending keys.
+    Rules on a row's own values are expressions in one projection, and repeated
+    keys are found while repeated rows are removed. Rules that need other rows
+    (references, overlaps) are each one left join against a distinct,
+    pre-aggregated set of offending keys.
 
     The distinct rows and each set of offending keys are stored first. So a
     table is de-duplicated once, rules read only the columns they need, and
@@ -100,7 +108,7 @@ def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-0
     spec = TABLES[name]
     stored = get_raw(name)
     cols = stored.columns
-    rows = _written(stored.distinct(), f"distinct-{name}")
+    rows = written(_distinct_rows(stored, list(spec.key)), f"distinct-{name}")
     rules: list[tuple[str, str, str]] = []
     exprs = []
 
@@ -123,16 +131,14 @@ def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-0
     add("key", "key_null", null_key)
     for rule, expr in check_rules(as_of).get(name, []):
         add("check", rule, ~F.coalesce(expr, F.lit(True)))
+    add("key", "key_repeated", F.col("_repeated"))
     flagged = rows.select("*", *exprs)
 
     def join_flag(kind, rule, offenders: DataFrame, on: list[str]):
         col = add(kind, rule)
-        marked = _written(offenders.select(*on).distinct(), f"offenders-{name}").withColumn(col, F.lit(True))
+        marked = written(offenders.select(*on).distinct(), f"offenders-{name}").withColumn(col, F.lit(True))
         return col, marked
 
-    repeated = stored.where(~null_key).groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    col, marked = join_flag("key", "key_repeated", repeated, key)
-    flagged = flagged.join(marked, key, "left").withColumn(col, F.coalesce(F.col(col), F.lit(False)))
     for child, ccols, parent, pcols, rule in REFERENCE_RULES:
         if child == name:
             bad = orphan_values(rows, list(ccols), get_raw(parent), list(pcols))
@@ -142,8 +148,7 @@ def flagged_rows(spark: SparkSession, base: str, name: str, as_of: str = "2026-0
         flagged = _with_period(flagged)
         for key, rule in (("dentist_license", "dentist_overlap"), ("patient_phone", "patient_overlap")):
             on = [key, "_lo", "_hi"]
-            counted = overlap_counts(_with_period(rows), key, on, MICROS_PER_DAY)
-            col, marked = join_flag("overlap", rule, counted.where(F.col("overlaps") > 0), on)
+            col, marked = join_flag("overlap", rule, overlapped_periods(_with_period(rows), key, MICROS_PER_DAY), on)
             flagged = flagged.join(marked, on, "left").withColumn(col, F.coalesce(F.col(col), F.lit(False)))
     return flagged.select(*cols, *[c for _, _, c in rules]), rules
 

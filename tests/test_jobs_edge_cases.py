@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.plans import airline_reports, checks, dental, loads, maintenance
+from ledgerline.plans.rules import flagged_rows
 from tests.tables import write_tables
 
 UTC = dt.timezone.utc
@@ -205,3 +206,12 @@ def test_busy_minutes_merge_overlaps_across_buckets(spark, tmp_path):
     assert lic1["appointments"] == 7
     assert lic1["booked_minutes"] == 30 + 30 + 15 + 40 + 180 + 20 + 35
     assert lic1["busy_minutes"] == 60 + 15 + 210
+
+
+def test_copies_repeat_a_key_and_missing_keys_do_not(spark, tmp_path):
+    stored = [("D1", "T1"), ("D1", "T1"), ("D1", "T2"), (None, "T1"), (None, "T1"), (None, "T2")]
+    base = write_tables(spark, str(tmp_path), {"dentist_specialties": stored})
+    flagged, rules = flagged_rows(spark, base, "dentist_specialties")
+    column = {rule: col for _, rule, col in rules}
+    found = {(r[0], r[1]): (r[column["key_repeated"]], r[column["key_null"]]) for r in flagged.collect()}
+    assert found == {("D1", "T1"): (True, False), ("D1", "T2"): (False, False), (None, "T1"): (False, True), (None, "T2"): (False, True)}

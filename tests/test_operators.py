@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import round_ratio
 from ledgerline.functions.time import local_wall_clock
 from ledgerline.operators.expand import expand_routes, seat_map
-from ledgerline.operators.overlaps import HIGH, LOW, overlap_counts, overlapping_pairs
+from ledgerline.operators.overlaps import HIGH, LOW, overlap_counts, overlapped_periods, overlapping_pairs
 from ledgerline.operators.ranking import global_row_number
 from ledgerline.sources.catalog import TABLES
 
@@ -49,6 +49,8 @@ def test_overlaps_of_many_periods_with_open_bounds_on_one_key(spark):
     df = spark.createDataFrame(data, "rid int, k string, _lo long, _hi long")
     got = sorted((r["rid"], r["overlaps"]) for r in overlap_counts(df, "k", ["rid"], bucket_micros=7).collect())
     assert got == _brute_counts(rows)
+    overlapped = {data[i][1:] for i, n in got if n}
+    assert sorted(map(tuple, overlapped_periods(df, "k", bucket_micros=7).collect())) == sorted(overlapped)
 
 
 @SETTINGS

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ledgerline.plans import airline_reports, checks, dental, schedule
+from ledgerline.plans.rules import flagged_rows
 from tests.compare import rows_of_spark
 from tests.test_reference_sql import JOBS
 
@@ -28,6 +29,11 @@ def test_overlap_windows_split_each_key_by_time_bucket(spark, small_dir):
     assert any("_k" in w and "_b" in w for w in windows)
 
 
+def test_repeated_keys_are_flagged_without_a_join(spark, small_dir):
+    # Passengers refer to no other table, so nothing is left to join.
+    assert "Join" not in _plan(flagged_rows(spark, small_dir, "passengers")[0])
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = _plan(airline_reports.flight_lookup(spark, small_dir))
     assert "PushedFilters: [IsNotNull(flight_number), EqualTo(flight_number,ZQ00000)]" in plan
