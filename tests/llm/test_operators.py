@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import class_model
-from ledgerline.llm.bpe import TextCodec
+from ledgerline.llm.bpe import ByteCodec, TextCodec
 from ledgerline.llm.class_model import ClassModel
 from ledgerline.llm.decontamination import common_subsequence, contaminated
 from ledgerline.llm.fingerprints import containment, distinct_shingles, fingerprint, merged, resemblance
@@ -139,6 +139,25 @@ def test_ids_are_those_of_the_whole_text(spark, docs):
         assert r["back"] == (r["text"] or "")
 
 
+def test_many_new_words_are_encoded_a_few_at_a_time():
+    pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = ByteCodec(file.read())
+    whole, sizes = codec.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **how):
+            sizes.append(len(texts))
+            return whole.encode_batch_fast(texts, **how)
+
+    codec.tokenizer = Counting()
+    text = " ".join(f"w{i}x" for i in range(10_000))
+    data = np.frombuffer(text.encode(), np.uint8)
+    (ids,) = codec.encode(data, np.array([0, len(data)]))
+    assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) >= 10_000 and max(sizes) <= 4096
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = (" ".join(f"w{i}" for i in r) for r in (range(1000), range(500, 1500)))
     row = spark.createDataFrame([(a, b, a + " " + b)], "a string, b string, c string").select(*[fingerprint(c).alias(c) for c in "abc"])
